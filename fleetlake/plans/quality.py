@@ -442,3 +442,16 @@ SELECT r.day, raw_rows, rejected, valid_rows - coalesce(new_pings, 0) AS duplica
   coalesce(late_pings, 0) AS late_pings, coalesce(trucks, 0) AS trucks
 FROM r LEFT JOIN n USING (day)
 """
+
+
+def silver_rebuild_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Silver rebuilt from the whole raw table in one batch run.
+
+    It equals what the Silver stream builds: the first-arrival order is total
+    (ingestion_ts, source_file, latitude, longitude), so batching does not
+    change which copy survives.
+    """
+    return silver(spark, tables_dir)
+
+
+SILVER_REBUILD_BATCH_SQL = with_silver() + "SELECT * FROM silver"

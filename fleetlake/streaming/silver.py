@@ -65,11 +65,11 @@ class SilverBatchWriter:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        batch.persist()
+        # Parse and validate once; every write and count below reuses it.
+        checked = with_reject_reason(batch).persist()
         try:
-            if batch.isEmpty():
+            if checked.isEmpty():
                 return
-            checked = with_reject_reason(batch)
             write_batch_partition(
                 checked.filter(F.col("reason").isNotNull()).select(*BRONZE_COLUMNS, "reason"),
                 self.env.quarantine,
@@ -83,13 +83,14 @@ class SilverBatchWriter:
             deduped = first_arrival(valid).select(*SILVER_COLUMNS).withColumn(PARTITION, utc_date(F.col("event_ts")))
             deduped.persist()
             try:
+                deduped_rows = deduped.count()
                 inserted = self._insert_new(spark, deduped)
                 totals = checked.agg(
                     F.count(F.lit(1)).alias("raw_rows"),
                     F.count(F.when(F.col("reason").isNull(), 1)).alias("valid_rows"),
                 ).first()
                 counts = spark.createDataFrame(
-                    [(batch_id, totals.raw_rows, totals.valid_rows, deduped.count(), inserted)],
+                    [(batch_id, totals.raw_rows, totals.valid_rows, deduped_rows, inserted)],
                     "batch_id long, raw_rows long, valid_rows long, deduped_rows long, inserted_rows long",
                 )
                 write_batch_partition(counts, self.env.silver_batches, batch_id)
@@ -98,17 +99,18 @@ class SilverBatchWriter:
             if self.on_written is not None:
                 self.on_written(batch_id)
         finally:
-            batch.unpersist()
+            checked.unpersist()
 
     def _insert_new(self, spark: SparkSession, deduped: DataFrame) -> int:
+        """Append the batch's keys that Silver lacks; returns how many."""
         path = self.env.silver
-        if _exists(spark, path):
-            dates = [r[0] for r in deduped.select(PARTITION).distinct().collect()]
-            existing = spark.read.schema(SILVER_SCHEMA).parquet(path).filter(F.col(PARTITION).isin(dates))
-            fresh = new_rows(existing, deduped, PING_KEY)
-        else:
-            fresh = deduped
-        fresh = fresh.persist()
+        if not _exists(spark, path):
+            deduped.write.mode("append").partitionBy(PARTITION).parquet(path)
+            return deduped.count()
+        # Only the event dates present in the batch can hold its keys.
+        dates = [r[0] for r in deduped.select(PARTITION).distinct().collect()]
+        existing = spark.read.schema(SILVER_SCHEMA).parquet(path).filter(F.col(PARTITION).isin(dates))
+        fresh = new_rows(existing, deduped, PING_KEY).persist()
         try:
             n = fresh.count()
             if n:
