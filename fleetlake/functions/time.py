@@ -17,21 +17,19 @@ ISO_PING_TIME = (
     r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}"
     r"(\.[0-9]{1,6})?(Z|[+-][0-9]{2}:[0-9]{2})?$"
 )
-_HAS_ZONE = r"(Z|[+-][0-9]{2}:[0-9]{2})$"
 
 
 def parse_event_time(text: Column | str) -> Column:
     """The UTC instant an event-time text denotes, or NULL.
 
-    Text without a zone is read as UTC; the zone is made explicit before the cast
-    so the result never depends on the session time zone.  ``try_cast`` turns
-    impossible calendar values (February 30, hour 25) into NULL.
+    One regular expression admits only the strict spellings; Spark's cast then
+    reads them (it accepts 'T' or a space).  Text without a zone is read as UTC:
+    'Z' is appended so the result never depends on the session time zone.
+    ``try_cast`` turns impossible calendar values (February 30, hour 25) into NULL.
     """
     t = F.col(text) if isinstance(text, str) else text
-    normalized = F.regexp_replace(t, " ", "T")
-    zoned = F.when(normalized.rlike(_HAS_ZONE), normalized).otherwise(
-        F.concat(normalized, F.lit("Z"))
-    )
+    has_zone = t.endswith("Z") | F.substring(t, -6, 1).isin("+", "-")
+    zoned = F.when(has_zone, t).otherwise(F.concat(t, F.lit("Z")))
     return F.when(t.rlike(ISO_PING_TIME), zoned.try_cast("timestamp"))
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from fleetlake.functions.time import seconds_between
 from fleetlake.operators.keyed import enrich, latest_per_key
+from fleetlake.operators.refine import ARRIVAL_ORDER, valid_pings
 from fleetlake.plans.common import silver, with_silver
 from fleetlake.sources.tables import TRUCK_ATTRIBUTES, raw_pings, trucks
 
@@ -24,9 +25,26 @@ def current_positions(silver_rows: DataFrame, dim: DataFrame) -> DataFrame:
     return enrich(latest, dim, "truck_id", TRUCK_ATTRIBUTES).select(*POSITION_COLUMNS)
 
 
+def newest_valid(valid: DataFrame) -> DataFrame:
+    """Each truck's newest Silver row, straight from valid (not deduplicated) rows.
+
+    Silver keeps the first arrival of every instant, so a truck's newest Silver
+    row is the first-arrival copy of its newest valid instant: one top-1 per
+    truck ordered by instant, then arrival.  The top-1 runs partially before the
+    shuffle, so only a few rows per truck and task are exchanged.
+    """
+    return latest_per_key(
+        valid.select("truck_id", "latitude", "longitude", "event_ts", "ingestion_ts", "source_file"),
+        ["truck_id"],
+        "event_ts",
+        tie_break=ARRIVAL_ORDER,
+    ).select("truck_id", "latitude", "longitude", "event_ts")
+
+
 def where_is_each_truck(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Where each truck is now and who drives it, from all raw pings in one batch."""
-    return current_positions(silver(spark, tables_dir), trucks(spark, tables_dir))
+    latest = newest_valid(valid_pings(raw_pings(spark, tables_dir)))
+    return enrich(latest, trucks(spark, tables_dir), "truck_id", TRUCK_ATTRIBUTES).select(*POSITION_COLUMNS)
 
 
 DEFAULT_AS_OF = dt.datetime(2026, 3, 16, tzinfo=dt.timezone.utc)
@@ -38,8 +56,11 @@ def gold_as_of_arrival(spark: SparkSession, tables_dir: str, as_of: dt.datetime
     The arrival cut is applied to Silver (the first arrival of each key), so a
     key first seen after ``as_of`` is absent even if re-sent later.
     """
-    s = silver(spark, tables_dir).filter(F.col("ingestion_ts") <= F.lit(as_of))
-    return current_positions(s, trucks(spark, tables_dir))
+    # A key's Silver survivor is its first arrival, so cutting arrivals at
+    # as_of before picking the newest gives the same rows (and prunes the scan).
+    arrived = raw_pings(spark, tables_dir).filter(F.col("ingestion_ts") <= F.lit(as_of))
+    latest = newest_valid(valid_pings(arrived))
+    return enrich(latest, trucks(spark, tables_dir), "truck_id", TRUCK_ATTRIBUTES).select(*POSITION_COLUMNS)
 
 
 def newest_arrival(spark: SparkSession, tables_dir: str):

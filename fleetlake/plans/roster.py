@@ -18,8 +18,10 @@ from fleetlake.operators.dimension import (
     version_history,
 )
 from fleetlake.operators.keyed import enrich, latest_per_key
+from fleetlake.operators.refine import ARRIVAL_ORDER, valid_pings
+from fleetlake.plans.positions import newest_valid
 from fleetlake.plans.common import silver, with_silver
-from fleetlake.sources.tables import TRUCK_ATTRIBUTES, TRUCK_COLUMNS, roster_loads, trucks
+from fleetlake.sources.tables import TRUCK_ATTRIBUTES, TRUCK_COLUMNS, raw_pings, roster_loads, trucks
 
 GOLD_COLUMNS = ("truck_id", "latitude", "longitude", "event_ts", *TRUCK_ATTRIBUTES, "position_updated_at")
 PERIOD_FIRST_DAY = dt.date(2026, 3, 2)
@@ -51,7 +53,7 @@ def pings_enriched_asof_roster(spark: SparkSession, tables_dir: str) -> DataFram
 def gold_rebuild_from_silver(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Gold recomputed from all of Silver with the current (fully loaded) dimension."""
     dim = dimension_after(trucks(spark, tables_dir), roster_loads(spark, tables_dir))
-    latest = latest_per_key(silver(spark, tables_dir).select("truck_id", "latitude", "longitude", "event_ts"), ["truck_id"], "event_ts")
+    latest = newest_valid(valid_pings(raw_pings(spark, tables_dir)))
     return enrich(latest, dim, "truck_id", TRUCK_ATTRIBUTES).withColumn(
         "position_updated_at", F.current_timestamp()
     ).select(*GOLD_COLUMNS)
@@ -60,14 +62,18 @@ def gold_rebuild_from_silver(spark: SparkSession, tables_dir: str) -> DataFrame:
 def gold_with_daily_dimension(silver_rows: DataFrame, trucks_df: DataFrame, loads: DataFrame,
                               first_day: dt.date = PERIOD_FIRST_DAY) -> DataFrame:
     """Final Gold of daily runs where run d takes the Silver rows that arrived on
-    day d and uses the dimension after loads 1..d.
+    day d and uses the dimension after loads 1..d.  ``silver_rows`` may also be
+    valid rows not yet deduplicated: ties on an instant go to the first arrival.
 
     Newer-wins merging makes a truck's final row the one set by the run holding
     its newest ping, with that run's dimension; so this is computed directly:
     newest ping per truck, its arrival day d, the truck's state after load d.
     """
     latest = latest_per_key(
-        silver_rows.select("truck_id", "latitude", "longitude", "event_ts", "ingestion_ts"), ["truck_id"], "event_ts"
+        silver_rows.select("truck_id", "latitude", "longitude", "event_ts", "ingestion_ts", "source_file"),
+        ["truck_id"],
+        "event_ts",
+        tie_break=ARRIVAL_ORDER,
     ).withColumn("run_day", F.datediff(utc_date(F.col("ingestion_ts")), F.lit(first_day)) + 1)
     acc = accepted_load_rows(loads).select(F.col("load_id").cast("long").alias("load_id"), *TRUCK_COLUMNS)
     initial = trucks_df.select(F.lit(0).cast("long").alias("load_id"), *TRUCK_COLUMNS)
@@ -84,7 +90,7 @@ def gold_with_daily_dimension(silver_rows: DataFrame, trucks_df: DataFrame, load
 def gold_with_roster_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Gold after daily runs, each with the dimension as reloaded by that day."""
     return gold_with_daily_dimension(
-        silver(spark, tables_dir), trucks(spark, tables_dir), roster_loads(spark, tables_dir)
+        valid_pings(raw_pings(spark, tables_dir)), trucks(spark, tables_dir), roster_loads(spark, tables_dir)
     )
 
 

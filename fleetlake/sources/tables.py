@@ -27,9 +27,22 @@ def read_table(spark: SparkSession, tables_dir: str, name: str, columns=None) ->
     return df.select(*columns) if columns else df
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Rebalance a scan that yields fewer splits than the cluster has cores.
+
+    A large table stored as many files or row groups already splits into many
+    tasks and is returned as is; a table held in one unsplittable row group
+    would otherwise run all per-row parsing in a single task.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def raw_pings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pings as landed (Bronze shape): text event time, arrival time, source file."""
-    return read_table(spark, tables_dir, "raw_pings", RAW_PING_COLUMNS)
+    return spread(read_table(spark, tables_dir, "raw_pings", RAW_PING_COLUMNS))
 
 
 def trucks(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -44,4 +57,4 @@ def roster_loads(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def landing_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lines of landed JSON-lines files with their file, position and landing time."""
-    return read_table(spark, tables_dir, "landing_lines", LANDING_COLUMNS)
+    return spread(read_table(spark, tables_dir, "landing_lines", LANDING_COLUMNS))
