@@ -63,3 +63,18 @@ def first_arrival(valid: DataFrame, keys=PING_KEY, order=ARRIVAL_ORDER) -> DataF
 def refine(raw: DataFrame) -> DataFrame:
     """The Silver table of a raw (Bronze) DataFrame: valid, unique, first arrival."""
     return first_arrival(valid_pings(raw)).select(*SILVER_COLUMNS)
+
+
+def refine_for_scans(raw: DataFrame) -> DataFrame:
+    """Silver rows plus their hour bucket (``_scan_bucket``), hash-partitioned by
+    (truck_id, bucket).
+
+    Deduplicating within (truck, bucket, instant) is the same as within (truck,
+    instant), and that partitioning also serves the per-truck ordered scans, so
+    a query that deduplicates and then scans shuffles the raw data only once.
+    """
+    from fleetlake.operators.sequence import SCAN_BUCKET, bucket_of
+
+    v = valid_pings(raw)
+    v = v.withColumn(SCAN_BUCKET, bucket_of(F.col("event_ts"))).repartition("truck_id", SCAN_BUCKET)
+    return first_arrival(v, keys=("truck_id", SCAN_BUCKET, "event_ts")).select(*SILVER_COLUMNS, SCAN_BUCKET)

@@ -16,10 +16,20 @@ from pyspark.sql import functions as F
 from fleetlake.functions.time import MICROS_PER_HOUR
 
 DEFAULT_BUCKET_MICROS = MICROS_PER_HOUR
-_BUCKET = "_scan_bucket"
+# Column holding the time bucket of ``event_ts``.  A DataFrame that already has it
+# (and is hash-partitioned by key and bucket) is scanned without a new shuffle.
+SCAN_BUCKET = "_scan_bucket"
+_BUCKET = SCAN_BUCKET
+
+
+def bucket_of(ts, bucket_micros: int = DEFAULT_BUCKET_MICROS):
+    us = F.unix_micros(ts)
+    return ((us - F.pmod(us, F.lit(bucket_micros))) / F.lit(bucket_micros)).cast("long")
 
 
 def _with_bucket(df: DataFrame, order_by: str, bucket_micros: int) -> DataFrame:
+    if order_by == "event_ts" and SCAN_BUCKET in df.columns:
+        return df
     us = F.unix_micros(F.col(order_by))
     return df.withColumn(_BUCKET, (us - F.pmod(us, F.lit(bucket_micros))) / F.lit(bucket_micros)).withColumn(
         _BUCKET, F.col(_BUCKET).cast("long")
@@ -44,7 +54,8 @@ def with_previous(
     w = Window.partitionBy(key, _BUCKET).orderBy(order_by)
     lagged = d.select("*", *[F.lag(c).over(w).alias(f"_in_{c}") for c in cols])
 
-    last = d.groupBy(key, _BUCKET).agg(F.max_by(F.struct(*cols), F.col(order_by)).alias("_last"))
+    # The summary reads the windowed rows, already partitioned by (key, bucket).
+    last = lagged.groupBy(key, _BUCKET).agg(F.max_by(F.struct(*cols), F.col(order_by)).alias("_last"))
     carry = last.select(
         key, _BUCKET, F.lag("_last").over(Window.partitionBy(key).orderBy(_BUCKET)).alias("_carry")
     )
@@ -73,7 +84,7 @@ def with_running_max(
     d = _with_bucket(df, order_by, bucket_micros)
     w = Window.partitionBy(key, _BUCKET).orderBy(order_by).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     local = d.withColumn("_local_max", F.max(value).over(w))
-    per_bucket = d.groupBy(key, _BUCKET).agg(F.max(value).alias("_bucket_max"))
+    per_bucket = local.groupBy(key, _BUCKET).agg(F.max(value).alias("_bucket_max"))
     before = per_bucket.select(
         key,
         _BUCKET,

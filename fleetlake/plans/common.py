@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetlake.operators.refine import refine
+from fleetlake.operators.refine import refine, refine_for_scans
 from fleetlake.sources.tables import raw_pings
 
 
@@ -13,6 +13,11 @@ def silver(spark: SparkSession, tables_dir: str) -> DataFrame:
     return refine(raw_pings(spark, tables_dir))
 
 
+def silver_for_scans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Silver rows partitioned for per-truck ordered scans (see refine_for_scans)."""
+    return refine_for_scans(raw_pings(spark, tables_dir))
+
+
 # DuckDB statement of Silver over a view named raw_pings: the parsed instant,
 # validation, then the first arrival per (truck_id, instant).  Query statements
 # below build on it with further CTEs; HAVERSINE_SQL is the leg length in km.
