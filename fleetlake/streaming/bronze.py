@@ -209,3 +209,53 @@ def run_bronze(spark: SparkSession, env: Environment, carry_extra: bool = False,
 def read_bronze(spark: SparkSession, env: Environment) -> DataFrame:
     """The Bronze table; columns added later read NULL in older rows."""
     return spark.read.option("mergeSchema", "true").parquet(env.bronze)
+
+
+# --- malformed-line quarantine ----------------------------------------------
+
+QUARANTINE_COLUMNS = ("file_path", "line_no", "reason", "line")
+
+
+def numbered_lines(files: DataFrame) -> DataFrame:
+    """Lines of whole landed files (``value``, ``file_path``) with 1-based numbers.
+
+    The piece after a file's final newline is not a line.
+    """
+    pieces = files.select("file_path", F.posexplode(F.split(F.col("value"), "\n", -1)).alias("pos", "line"),
+                          F.size(F.split(F.col("value"), "\n", -1)).alias("_n"))
+    last_empty = (F.col("pos") == F.col("_n") - 1) & (F.col("line") == F.lit(""))
+    return pieces.filter(~last_empty).select(
+        "file_path", (F.col("pos") + 1).cast("int").alias("line_no"), F.regexp_replace("line", "\r$", "").alias("line")
+    )
+
+
+def malformed_rows(lines: DataFrame) -> DataFrame:
+    info = lines.withColumn("_status", line_info(F.col("line")).getField("status"))
+    return info.filter(F.col("_status") != F.lit(OBJECT)).select(
+        "file_path", "line_no", F.col("_status").alias("reason"), "line"
+    )
+
+
+def run_landing_quarantine(spark: SparkSession, env: Environment, table: str,
+                           max_files_per_trigger: int = 1000) -> None:
+    """Append the landed lines that are not one JSON object (blank, not_json,
+    not_object) with file, line number and text; runs beside Bronze, which
+    ingests every other line."""
+    files = (
+        spark.readStream.format("text")
+        .option("wholetext", "true")
+        .option("recursiveFileLookup", "true")
+        .option("pathGlobFilter", LANDING_GLOB)
+        .option("maxFilesPerTrigger", max_files_per_trigger)
+        .load(env.landing)
+        .select("value", F.col("_metadata.file_path").alias("file_path"))
+    )
+    q = (
+        malformed_rows(numbered_lines(files))
+        .writeStream.format("parquet")
+        .option("checkpointLocation", env.checkpoint("landing_quarantine"))
+        .option("path", table)
+        .trigger(availableNow=True)
+        .start()
+    )
+    q.awaitTermination()
