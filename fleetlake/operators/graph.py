@@ -28,17 +28,23 @@ def connected_components(edges: DataFrame, src: str = "a", dst: str = "b", max_r
         spark.sparkContext.setCheckpointDir(spark.conf.get("spark.checkpoint.dir"))
     for i in range(max_rounds):
         offered = both.join(labels, both["u"] == labels["vertex"]).select(
-            F.col("v").alias("vertex"), F.col("component")
+            F.col("v").alias("vertex"), F.col("component"), F.lit(None).cast(labels.schema["component"].dataType).alias("_old")
+        )
+        # One aggregation gives each vertex its new label and keeps its old one,
+        # so a single job per round both materialises the labels and detects change.
+        nxt = (
+            labels.select("vertex", "component", F.col("component").alias("_old"))
+            .unionByName(offered)
+            .groupBy("vertex")
+            .agg(F.min("component").alias("component"), F.max("_old").alias("_old"))
         )
-        nxt = labels.unionByName(offered).groupBy("vertex").agg(F.min("component").alias("component"))
         if can_checkpoint and i % CHECKPOINT_EVERY == CHECKPOINT_EVERY - 1:
             nxt = nxt.checkpoint()
         else:
             nxt = nxt.persist()
-        old = labels.withColumnRenamed("component", "_old")
-        changed = nxt.join(old, "vertex").filter(F.col("component") != F.col("_old")).limit(1).count()
+        changed = nxt.filter(F.col("component") != F.col("_old")).limit(1).count()
         labels.unpersist()
-        labels = nxt
+        labels = nxt.select("vertex", "component")
         if changed == 0:
             break
     both.unpersist()

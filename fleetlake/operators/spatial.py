@@ -12,16 +12,15 @@ only from neighbouring cells and an equi-join finds them.
 from __future__ import annotations
 
 import itertools
-import math
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fleetlake.functions.geo import EARTH_RADIUS_KM, haversine_km, unit_vector_km
-from fleetlake.operators.sequence import with_previous, with_running_max
+from fleetlake.operators.sequence import SCAN_BUCKET, with_previous, with_running_max
 
 STOP_SCHEMA = T.StructType(
     [
@@ -79,8 +78,10 @@ def dwell_stops(points: DataFrame, radius_km: float = 0.2, min_minutes: float =
     """Stops in each truck's time-ordered points (``truck_id``, ``event_ts``,
     ``latitude``, ``longitude``; event_ts unique per truck)."""
     min_us = int(min_minutes * 60_000_000)
-    p = with_previous(points.select("truck_id", "event_ts", "latitude", "longitude"), "truck_id", "event_ts",
-                      ["latitude", "longitude"])
+    cols = ["truck_id", "event_ts", "latitude", "longitude"]
+    if SCAN_BUCKET in points.columns:
+        cols.append(SCAN_BUCKET)
+    p = with_previous(points.select(*cols), "truck_id", "event_ts", ["latitude", "longitude"])
     step = haversine_km(F.col("prev_latitude"), F.col("prev_longitude"), F.col("latitude"), F.col("longitude"))
     # A jump over twice the radius cannot lie inside one run (triangle inequality).
     cut = F.col("prev_event_ts").isNull() | (step > F.lit(2 * radius_km))
@@ -115,37 +116,57 @@ def _grid(df: DataFrame, lat: str, lon: str, cell_km: float) -> DataFrame:
     )
 
 
+# The cell itself plus one of each pair of opposite neighbours: every
+# neighbouring cell pair is then probed from exactly one side.
+HALF_NEIGHBOURHOOD = [o for o in itertools.product((-1, 0, 1), repeat=3) if o >= (0, 0, 0)]
+
+
 def near_pairs(points: DataFrame, id_col: str, within_km: float, bucket_cols: tuple[str, ...] = ()) -> DataFrame:
     """Pairs of points with ``a < b`` by ``id_col`` that share the ``bucket_cols``
     values and lie at most ``within_km`` apart (great-circle).
 
     Output: ``bucket_cols``, ``a``, ``b``, ``km`` plus each side's latitude and
-    longitude.  A point is compared only with points in its own and the 26
-    neighbouring grid cells of edge ``within_km``; the chord between two points
-    never exceeds their arc, so no pair within reach is missed.
+    longitude.  Points sit in a cubic grid of edge ``within_km`` over
+    Earth-centred coordinates; the chord between two points never exceeds their
+    arc, so a pair within reach lies in the same or neighbouring cells.  Each
+    point probes its own cell and 13 of its 26 neighbours (one of every opposite
+    pair), so each candidate pair is met exactly once by an equi-join.
     """
     base = _grid(points.select(*bucket_cols, id_col, "latitude", "longitude"), "latitude", "longitude", within_km)
-    offsets = [list(o) for o in itertools.product((-1, 0, 1), repeat=3)]
     probe = base.select(
         *bucket_cols,
-        F.col(id_col).alias("a"),
-        F.col("latitude").alias("a_latitude"),
-        F.col("longitude").alias("a_longitude"),
-        F.explode(F.array(*[F.array(*[F.lit(v) for v in o]) for o in offsets])).alias("_o"),
+        F.col(id_col).alias("_p"),
+        F.col("latitude").alias("_p_lat"),
+        F.col("longitude").alias("_p_lon"),
+        F.explode(F.array(*[F.array(*[F.lit(v) for v in o]) for o in HALF_NEIGHBOURHOOD])).alias("_o"),
         "_cx",
         "_cy",
         "_cz",
     ).select(
-        *bucket_cols, "a", "a_latitude", "a_longitude",
+        *bucket_cols, "_p", "_p_lat", "_p_lon",
+        ((F.col("_o")[0] == 0) & (F.col("_o")[1] == 0) & (F.col("_o")[2] == 0)).alias("_same_cell"),
         (F.col("_cx") + F.col("_o")[0]).alias("_cx"),
         (F.col("_cy") + F.col("_o")[1]).alias("_cy"),
         (F.col("_cz") + F.col("_o")[2]).alias("_cz"),
     )
     build = base.select(
-        *bucket_cols, F.col(id_col).alias("b"), F.col("latitude").alias("b_latitude"),
-        F.col("longitude").alias("b_longitude"), "_cx", "_cy", "_cz",
+        *bucket_cols, F.col(id_col).alias("_q"), F.col("latitude").alias("_q_lat"),
+        F.col("longitude").alias("_q_lon"), "_cx", "_cy", "_cz",
     )
     keys = [*bucket_cols, "_cx", "_cy", "_cz"]
-    joined = probe.join(build, keys).filter(F.col("a") < F.col("b"))
-    km = haversine_km(F.col("a_latitude"), F.col("a_longitude"), F.col("b_latitude"), F.col("b_longitude"))
-    return joined.withColumn("km", km).filter(F.col("km") <= F.lit(within_km)).drop("_cx", "_cy", "_cz")
+    joined = probe.join(build, keys).filter(
+        F.when(F.col("_same_cell"), F.col("_p") < F.col("_q")).otherwise(F.col("_p") != F.col("_q"))
+    )
+    km = haversine_km(F.col("_p_lat"), F.col("_p_lon"), F.col("_q_lat"), F.col("_q_lon"))
+    near = joined.withColumn("km", km).filter(F.col("km") <= F.lit(within_km))
+    p_first = F.col("_p") < F.col("_q")
+    return near.select(
+        *bucket_cols,
+        F.when(p_first, F.col("_p")).otherwise(F.col("_q")).alias("a"),
+        F.when(p_first, F.col("_q")).otherwise(F.col("_p")).alias("b"),
+        "km",
+        F.when(p_first, F.col("_p_lat")).otherwise(F.col("_q_lat")).alias("a_latitude"),
+        F.when(p_first, F.col("_p_lon")).otherwise(F.col("_q_lon")).alias("a_longitude"),
+        F.when(p_first, F.col("_q_lat")).otherwise(F.col("_p_lat")).alias("b_latitude"),
+        F.when(p_first, F.col("_q_lon")).otherwise(F.col("_p_lon")).alias("b_longitude"),
+    )

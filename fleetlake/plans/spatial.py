@@ -9,14 +9,14 @@ from fleetlake.functions.time import truncate_micros
 from fleetlake.operators.graph import connected_components
 from fleetlake.operators.spatial import dwell_stops as detect_stops
 from fleetlake.operators.spatial import near_pairs
-from fleetlake.plans.common import silver
+from fleetlake.plans.common import silver, silver_for_scans
 
 MICROS_PER_MINUTE = 60_000_000
 
 
 def dwell_stops(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stops: runs of a truck's pings within 200 m of the run's first ping for 15 minutes or more."""
-    return detect_stops(silver(spark, tables_dir))
+    return detect_stops(silver_for_scans(spark, tables_dir))
 
 
 def minute_positions(silver_rows: DataFrame) -> DataFrame:
