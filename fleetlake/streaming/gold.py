@@ -68,8 +68,8 @@ def add_position_updated_at(spark: SparkSession, env: Environment) -> bool:
     return True
 
 
-def read_gold(spark: SparkSession, env: Environment) -> DataFrame:
-    g = snapshots.read_latest(spark, env.gold)
+def read_gold(spark: SparkSession, env: Environment, before_batch: int | None = None) -> DataFrame:
+    g = snapshots.read_latest(spark, env.gold, before_batch)
     if g is None:
         return spark.createDataFrame([], T.StructType(GOLD_BASE_SCHEMA.fields + [POSITION_UPDATED_AT]))
     return g
@@ -124,7 +124,9 @@ class GoldBatchWriter:
             if batch.isEmpty():
                 return
             stamp = self.clock()
-            gold = read_gold(spark, self.env).select(*GOLD_COLUMNS).persist()
+            # Merge against Gold as it stood before this batch, so a replay after a
+            # crash recomputes the same changes instead of finding them applied.
+            gold = read_gold(spark, self.env, before_batch=batch_id).select(*GOLD_COLUMNS).persist()
             latest = latest_per_key(batch.select("truck_id", "latitude", "longitude", "event_ts"), ["truck_id"], "event_ts")
             source = enrich(latest, self.dimension, "truck_id", TRUCK_ATTRIBUTES).withColumn(
                 POSITION_UPDATED_AT.name, F.lit(stamp).cast("timestamp")
@@ -139,7 +141,7 @@ class GoldBatchWriter:
                 )
                 write_batch_partition(counts, self.env.gold_batches, batch_id)
                 if changed:
-                    snapshots.write_new_version(merged.drop("_from_source"), self.env.gold)
+                    snapshots.write_new_version(merged.drop("_from_source"), self.env.gold, batch_id)
             finally:
                 merged.unpersist()
                 gold.unpersist()

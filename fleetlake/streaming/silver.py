@@ -27,6 +27,7 @@ from fleetlake.streaming.bronze import BRONZE_COLUMNS, BRONZE_SCHEMA
 from fleetlake.streaming.layout import Environment
 
 PARTITION = "event_date"
+INSERTED_BY = "inserted_by_batch"
 SILVER_SCHEMA = T.StructType(
     [
         T.StructField("truck_id", T.StringType()),
@@ -35,6 +36,7 @@ SILVER_SCHEMA = T.StructType(
         T.StructField("event_ts", T.TimestampType()),
         T.StructField("ingestion_ts", T.TimestampType()),
         T.StructField("source_file", T.StringType()),
+        T.StructField(INSERTED_BY, T.LongType()),
         T.StructField(PARTITION, T.DateType()),
     ]
 )
@@ -84,7 +86,7 @@ class SilverBatchWriter:
             deduped.persist()
             try:
                 deduped_rows = deduped.count()
-                inserted = self._insert_new(spark, deduped)
+                inserted = self._insert_new(spark, deduped, batch_id)
                 totals = checked.agg(
                     F.count(F.lit(1)).alias("raw_rows"),
                     F.count(F.when(F.col("reason").isNull(), 1)).alias("valid_rows"),
@@ -101,20 +103,28 @@ class SilverBatchWriter:
         finally:
             checked.unpersist()
 
-    def _insert_new(self, spark: SparkSession, deduped: DataFrame) -> int:
-        """Append the batch's keys that Silver lacks; returns how many."""
+    def _insert_new(self, spark: SparkSession, deduped: DataFrame, batch_id: int) -> int:
+        """Append the batch's keys that Silver lacked before the batch; returns how many.
+
+        Rows carry the batch that inserted them.  A replay counts its keys
+        against earlier batches only, and appends just those its failed attempt
+        did not write.
+        """
         path = self.env.silver
+        rows = deduped.withColumn(INSERTED_BY, F.lit(batch_id).cast("long"))
         if not _exists(spark, path):
-            deduped.write.mode("append").partitionBy(PARTITION).parquet(path)
+            rows.write.mode("append").partitionBy(PARTITION).parquet(path)
             return deduped.count()
         # Only the event dates present in the batch can hold its keys.
         dates = [r[0] for r in deduped.select(PARTITION).distinct().collect()]
         existing = spark.read.schema(SILVER_SCHEMA).parquet(path).filter(F.col(PARTITION).isin(dates))
-        fresh = new_rows(existing, deduped, PING_KEY).persist()
+        earlier = existing.filter(F.col(INSERTED_BY) < F.lit(batch_id))
+        fresh = new_rows(earlier, rows, PING_KEY).persist()
         try:
             n = fresh.count()
-            if n:
-                fresh.write.mode("append").partitionBy(PARTITION).parquet(path)
+            own = existing.filter(F.col(INSERTED_BY) == F.lit(batch_id))
+            missing = new_rows(own, fresh, PING_KEY)
+            missing.write.mode("append").partitionBy(PARTITION).parquet(path)
             return n
         finally:
             fresh.unpersist()
