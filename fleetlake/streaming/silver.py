@@ -113,7 +113,7 @@ class SilverBatchWriter:
         path = self.env.silver
         rows = deduped.withColumn(INSERTED_BY, F.lit(batch_id).cast("long"))
         if not _exists(spark, path):
-            rows.write.mode("append").partitionBy(PARTITION).parquet(path)
+            rows.hint("rebalance", PARTITION).write.mode("append").partitionBy(PARTITION).parquet(path)
             return deduped.count()
         # Only the event dates present in the batch can hold its keys.
         dates = [r[0] for r in deduped.select(PARTITION).distinct().collect()]
@@ -124,7 +124,9 @@ class SilverBatchWriter:
             n = fresh.count()
             own = existing.filter(F.col(INSERTED_BY) == F.lit(batch_id))
             missing = new_rows(own, fresh, PING_KEY)
-            missing.write.mode("append").partitionBy(PARTITION).parquet(path)
+            # Rebalance lets AQE pack small date partitions into few files and
+            # split a large one (the current day) across tasks.
+            missing.hint("rebalance", PARTITION).write.mode("append").partitionBy(PARTITION).parquet(path)
             return n
         finally:
             fresh.unpersist()
