@@ -47,12 +47,21 @@ def _hadoop(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p, jvm
 
 
-def load_tracked(spark: SparkSession, schema_path: str) -> dict:
-    """The tracked landing schema document, empty when none was saved yet."""
-    fs, p, jvm = _hadoop(spark, schema_path)
+def _documents(spark: SparkSession, schema_dir: str) -> list:
+    fs, p, _ = _hadoop(spark, schema_dir)
     if not fs.exists(p):
+        return []
+    names = [st.getPath() for st in fs.listStatus(p) if st.getPath().getName().endswith(".json")]
+    return sorted(names, key=lambda x: x.getName())
+
+
+def load_tracked(spark: SparkSession, schema_dir: str) -> dict:
+    """The newest tracked landing schema document, empty when none was saved yet."""
+    docs = _documents(spark, schema_dir)
+    if not docs:
         return {"fields": {}, "scanned_through": None}
-    stream = fs.open(p)
+    fs, _, jvm = _hadoop(spark, schema_dir)
+    stream = fs.open(docs[-1])
     try:
         reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
         text = "\n".join(iter(reader.readLine, None))
@@ -61,18 +70,16 @@ def load_tracked(spark: SparkSession, schema_path: str) -> dict:
     return json.loads(text)
 
 
-def save_tracked(spark: SparkSession, schema_path: str, doc: dict) -> None:
-    """Write the document to a side file, then rename it over the old one."""
-    fs, p, jvm = _hadoop(spark, schema_path)
-    tmp = jvm.org.apache.hadoop.fs.Path(schema_path + ".tmp")
-    out = fs.create(tmp, True)
+def save_tracked(spark: SparkSession, schema_dir: str, doc: dict) -> None:
+    """Save the document as the next numbered version (earlier ones stay)."""
+    docs = _documents(spark, schema_dir)
+    nxt = int(docs[-1].getName().split(".")[0]) + 1 if docs else 0
+    fs, _, jvm = _hadoop(spark, schema_dir)
+    out = fs.create(jvm.org.apache.hadoop.fs.Path(f"{schema_dir}/{nxt:010d}.json"), False)
     try:
         out.write(bytearray(json.dumps(doc, indent=1, sort_keys=True).encode("utf-8")))
     finally:
         out.close()
-    if fs.exists(p):
-        fs.delete(p, False)
-    fs.rename(tmp, p)
 
 
 def landed_lines(spark: SparkSession, landing_dir: str, modified_after: str | None = None) -> DataFrame:

@@ -22,7 +22,8 @@ from fleetlake.operators.merge import newer_wins
 from fleetlake.sources import snapshots
 from fleetlake.sources.tables import TRUCK_ATTRIBUTES
 from fleetlake.streaming.layout import Environment
-from fleetlake.streaming.silver import SILVER_SCHEMA, write_batch_partition
+from fleetlake.streaming.silver import SILVER_SCHEMA
+from fleetlake.streaming.tables import write_batch
 
 GOLD_BASE_SCHEMA = T.StructType(
     [
@@ -135,11 +136,11 @@ class GoldBatchWriter:
             try:
                 changed = merged.filter(F.col("_from_source") == 1).count()
                 feed = changes_since(gold, batch)
-                write_batch_partition(feed, self.env.gold_changes, batch_id)
+                write_batch(feed, self.env.gold_changes, batch_id)
                 counts = spark.createDataFrame(
                     [(batch_id, latest.count(), changed)], "batch_id long, trucks_processed long, trucks_changed long"
                 )
-                write_batch_partition(counts, self.env.gold_batches, batch_id)
+                write_batch(counts, self.env.gold_batches, batch_id)
                 if changed:
                     snapshots.write_new_version(merged.drop("_from_source"), self.env.gold, batch_id)
             finally:

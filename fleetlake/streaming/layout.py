@@ -20,7 +20,7 @@ class Environment:
 
     @property
     def tracked_schema(self) -> str:
-        return self._p("_schemas", "landing.json")
+        return self._p("_schemas", "landing")
 
     @property
     def bronze(self) -> str:

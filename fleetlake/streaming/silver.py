@@ -9,7 +9,8 @@ Silver is partitioned by the UTC date of the event, and the existence check
 reads only the dates present in the batch.  A batch replayed after a crash finds
 its own rows already present and appends nothing more, so replays are harmless.
 Rejected rows go to a quarantine table and per-batch counts to a small table,
-both written per batch id so a replay rewrites rather than duplicates them.
+both written per batch attempt; readers take each batch's newest attempt, so a
+replay supersedes rather than duplicates them.
 """
 
 from __future__ import annotations
@@ -25,6 +26,7 @@ from fleetlake.operators.merge import new_rows
 from fleetlake.operators.refine import PING_KEY, SILVER_COLUMNS, first_arrival, with_reject_reason
 from fleetlake.streaming.bronze import BRONZE_COLUMNS, BRONZE_SCHEMA
 from fleetlake.streaming.layout import Environment
+from fleetlake.streaming.tables import write_batch
 
 PARTITION = "event_date"
 INSERTED_BY = "inserted_by_batch"
@@ -53,11 +55,6 @@ def read_silver(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(SILVER_SCHEMA).parquet(path).select(*SILVER_COLUMNS)
 
 
-def write_batch_partition(df: DataFrame, path: str, batch_id: int) -> None:
-    """Write ``df`` as the files of one batch id, replacing that batch's earlier attempt."""
-    df.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
-
-
 class SilverBatchWriter:
     """The per-micro-batch merge into Silver (used with ``foreachBatch``)."""
 
@@ -72,7 +69,7 @@ class SilverBatchWriter:
         try:
             if checked.isEmpty():
                 return
-            write_batch_partition(
+            write_batch(
                 checked.filter(F.col("reason").isNotNull()).select(*BRONZE_COLUMNS, "reason"),
                 self.env.quarantine,
                 batch_id,
@@ -95,7 +92,7 @@ class SilverBatchWriter:
                     [(batch_id, totals.raw_rows, totals.valid_rows, deduped_rows, inserted)],
                     "batch_id long, raw_rows long, valid_rows long, deduped_rows long, inserted_rows long",
                 )
-                write_batch_partition(counts, self.env.silver_batches, batch_id)
+                write_batch(counts, self.env.silver_batches, batch_id)
             finally:
                 deduped.unpersist()
             if self.on_written is not None:

@@ -1,12 +1,16 @@
 """Append-only tables written per micro-batch.
 
-Each batch writes its rows under ``batch_id=<n>``, replacing whatever an earlier
-attempt of the same batch wrote, so a batch replayed after a crash never
-duplicates rows.  Readers pick, per key, the row of the latest batch.
+Each attempt of a batch writes its rows to a folder of its own,
+``batch_id=<n>/attempt=<stamp>``, and never touches earlier files.  Readers take,
+for every batch, only the newest attempt that Spark committed (``_SUCCESS``), so a
+batch replayed after a crash supersedes its earlier attempt instead of adding to
+it.  Readers that want one row per key take the row of the latest batch.
 """
 
 from __future__ import annotations
 
+import time
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -14,26 +18,60 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 BATCH = "batch_id"
+ATTEMPT = "attempt"
 
 
-def exists(spark: SparkSession, path: str) -> bool:
+def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p, jvm
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    fs, p, _ = _fs(spark, path)
+    return fs.exists(p)
 
 
 def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
-    """Write ``df`` as batch ``batch_id``'s rows, replacing an earlier attempt."""
-    df.write.mode("overwrite").parquet(f"{path}/{BATCH}={batch_id}")
+    """Write ``df`` as a new attempt of batch ``batch_id``."""
+    attempt = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    df.write.mode("errorifexists").parquet(f"{path}/{BATCH}={batch_id}/{ATTEMPT}={attempt}")
+
+
+def committed_attempts(spark: SparkSession, path: str, before: int | None = None) -> dict[int, str]:
+    """Folder of the newest committed attempt of every batch (one listing per batch)."""
+    fs, p, jvm = _fs(spark, path)
+    if not fs.exists(p):
+        return {}
+    out: dict[int, str] = {}
+    for b in fs.listStatus(p):
+        name = b.getPath().getName()
+        if not (b.isDirectory() and name.startswith(f"{BATCH}=")):
+            continue
+        batch = int(name.split("=", 1)[1])
+        if before is not None and batch >= before:
+            continue
+        attempts = [
+            a.getPath()
+            for a in fs.listStatus(b.getPath())
+            if a.isDirectory() and fs.exists(jvm.org.apache.hadoop.fs.Path(a.getPath(), "_SUCCESS"))
+        ]
+        if attempts:
+            out[batch] = max(attempts, key=lambda x: x.getName()).toString()
+    return out
 
 
 def read_batches(spark: SparkSession, path: str, schema: T.StructType, before: int | None = None) -> DataFrame:
-    """All rows with their ``batch_id``; only batches before ``before`` if given."""
+    """All rows of the newest attempt of each batch, with their ``batch_id``;
+    only batches before ``before`` if given."""
     full = T.StructType(schema.fields + [T.StructField(BATCH, T.LongType())])
-    if not exists(spark, path):
+    chosen = committed_attempts(spark, path, before)
+    if not chosen:
         return spark.createDataFrame([], full)
-    df = spark.read.schema(full).parquet(path)
-    return df if before is None else df.filter(F.col(BATCH) < F.lit(before))
+    df = spark.read.schema(T.StructType(schema.fields + [T.StructField(BATCH, T.LongType()),
+                                                         T.StructField(ATTEMPT, T.StringType())]))
+    df = df.option("basePath", path).parquet(*chosen.values())
+    return df.drop(ATTEMPT)
 
 
 def latest_rows(df: DataFrame, keys: Sequence[str]) -> DataFrame:
