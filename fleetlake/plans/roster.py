@@ -94,9 +94,11 @@ def gold_with_roster_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def backfill_attributes(gold: DataFrame, dim: DataFrame) -> DataFrame:
+def backfill_attributes(gold: DataFrame, dim: DataFrame, stamp=None) -> DataFrame:
     """Gold with attributes refreshed from ``dim``; positions untouched and
-    ``position_updated_at`` moved only where an attribute changed."""
+    ``position_updated_at`` moved to ``stamp`` (default: now) only where an
+    attribute changed."""
+    stamp = F.current_timestamp() if stamp is None else stamp
     g = gold.alias("g")
     d = dim.select("truck_id", *TRUCK_ATTRIBUTES).alias("d")
     j = g.join(d, F.col("g.truck_id") == F.col("d.truck_id"), "left")
@@ -110,7 +112,7 @@ def backfill_attributes(gold: DataFrame, dim: DataFrame) -> DataFrame:
         F.col("g.longitude").alias("longitude"),
         F.col("g.event_ts").alias("event_ts"),
         *[F.col(f"_cur.{c}").alias(c) for c in TRUCK_ATTRIBUTES],
-        F.when(changed, F.current_timestamp()).otherwise(F.col("g.position_updated_at")).alias("position_updated_at"),
+        F.when(changed, stamp).otherwise(F.col("g.position_updated_at")).alias("position_updated_at"),
     )
 
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from fleetlake.operators.dimension import apply_load, load_conflicts
 from fleetlake.sources import snapshots
@@ -53,3 +54,59 @@ def apply_roster_loads(spark: SparkSession, env: Environment, loads: DataFrame)
             f"{env.dimension_rejects}/{APPLIED}"
         )
     return todo
+
+
+# --- version history ----------------------------------------------------------
+
+_HISTORY_SCHEMA = T.StructType.fromDDL(
+    "truck_id string, valid_from timestamp, make string, model string, capacity_lbs int, "
+    "home_depot string, region string, driver string"
+)
+
+
+def _history_path(env: Environment) -> str:
+    return env.dimension + "_history"
+
+
+def read_history(spark: SparkSession, env: Environment) -> DataFrame:
+    """The type-2 history: versions with valid_to (next version's start) and is_current."""
+    from pyspark.sql import Window
+
+    from fleetlake.streaming.tables import read_batches
+
+    rows = read_batches(spark, _history_path(env), _HISTORY_SCHEMA).drop("batch_id")
+    w = Window.partitionBy("truck_id").orderBy(F.col("valid_from").asc_nulls_first())
+    return rows.select(
+        "truck_id", "valid_from", F.lead("valid_from").over(w).alias("valid_to"),
+        "make", "model", "capacity_lbs", "home_depot", "region", "driver",
+    ).withColumn("is_current", F.col("valid_to").isNull())
+
+
+def append_history(spark: SparkSession, env: Environment, initial: DataFrame, loads: DataFrame) -> list[int]:
+    """Append, per roster load not recorded yet (in load order), only the versions
+    it starts: accepted rows whose attributes differ from the truck's current
+    version, or trucks without one.  The initial roster is version zero."""
+    from fleetlake.operators.dimension import accepted_load_rows, same_attributes
+    from fleetlake.sources.tables import TRUCK_ATTRIBUTES
+    from fleetlake.streaming.tables import committed_attempts
+
+    path = _history_path(env)
+    recorded = set(committed_attempts(spark, path))
+    if 0 not in recorded:
+        write_batch(initial.select("truck_id", F.lit(None).cast("timestamp").alias("valid_from"), *TRUCK_ATTRIBUTES),
+                    path, 0)
+    todo = sorted({r[0] for r in loads.select("load_id").distinct().collect()} - recorded)
+    for load_id in todo:
+        current = read_history(spark, env).filter("is_current").alias("cur")
+        acc = accepted_load_rows(loads.filter(F.col("load_id") == F.lit(load_id))).alias("new")
+        j = acc.join(current, F.col("new.truck_id") == F.col("cur.truck_id"), "left")
+        starts = j.filter(F.col("cur.truck_id").isNull() | ~same_attributes("new", "cur", TRUCK_ATTRIBUTES))
+        write_batch(
+            starts.select(F.col("new.truck_id").alias("truck_id"), F.col("new.loaded_at").alias("valid_from"),
+                          *[F.col(f"new.{c}").alias(c) for c in TRUCK_ATTRIBUTES]),
+            path,
+            int(load_id),
+        )
+    return todo
+
+

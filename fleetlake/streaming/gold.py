@@ -176,3 +176,29 @@ def run_gold(spark: SparkSession, env: Environment, dimension: DataFrame | Calla
         q.awaitTermination()
     finally:
         dim.unpersist()
+
+
+def replace_gold(spark: SparkSession, env: Environment, gold: DataFrame) -> int:
+    """Atomically replace Gold with ``gold`` (a new snapshot version); readers see
+    either the old or the new table, never a mix."""
+    create_gold(spark, env)
+    return snapshots.write_new_version(gold.select(*GOLD_COLUMNS), env.gold)
+
+
+def rebuild_gold(spark: SparkSession, env: Environment, silver_rows: DataFrame, dimension: DataFrame,
+                 clock: Clock = utc_now) -> int:
+    """Recompute Gold from all of Silver with ``dimension`` and swap it in."""
+    latest = latest_per_key(silver_rows.select("truck_id", "latitude", "longitude", "event_ts"), ["truck_id"], "event_ts")
+    rebuilt = enrich(latest, dimension, "truck_id", TRUCK_ATTRIBUTES).withColumn(
+        POSITION_UPDATED_AT.name, F.lit(clock()).cast("timestamp")
+    )
+    return replace_gold(spark, env, rebuilt)
+
+
+def backfill_gold(spark: SparkSession, env: Environment, dimension: DataFrame, clock: Clock = utc_now) -> int:
+    """Refresh Gold's attributes from ``dimension`` without moving positions;
+    ``position_updated_at`` changes only on rows whose attributes changed."""
+    from fleetlake.plans.roster import backfill_attributes
+
+    refreshed = backfill_attributes(read_gold(spark, env), dimension, F.lit(clock()).cast("timestamp"))
+    return replace_gold(spark, env, refreshed)
