@@ -3,8 +3,9 @@
 Both avoid comparing everything with everything.  Stop detection is a
 sequential scan, but a stop can never span two consecutive pings more than twice
 the stop radius apart, so each truck's pings are cut at such jumps and the cut
-segments are scanned independently (only segments long enough to hold a stop
-reach Python).  Pairing puts points in a cubic grid over Earth-centred
+segments are scanned independently.  Segments shorter than a stop are dropped,
+segments that never leave the radius of their first ping are one stop each, and
+only the rest reach Python.  Pairing puts points in a cubic grid over Earth-centred
 coordinates whose cell edge is the pairing distance, so candidate pairs come
 only from neighbouring cells and an equi-join finds them.
 """
@@ -88,10 +89,30 @@ def dwell_stops(points: DataFrame, radius_km: float = 0.2, min_minutes: float =
     seg = with_running_max(
         p.withColumn("_cut_ts", F.when(cut, F.col("event_ts"))), "truck_id", "event_ts", "_cut_ts", "segment"
     ).select("truck_id", "segment", "event_ts", "latitude", "longitude")
-    span = seg.groupBy("truck_id", "segment").agg(
-        (F.unix_micros(F.max("event_ts")) - F.unix_micros(F.min("event_ts"))).alias("_span_us")
+    summary = seg.groupBy("truck_id", "segment").agg(
+        F.min_by(F.struct("latitude", "longitude"), F.col("event_ts")).alias("_anchor"),
+        F.min("event_ts").alias("stop_start"),
+        F.max("event_ts").alias("stop_end"),
+        F.count(F.lit(1)).alias("pings"),
+        F.avg("latitude").alias("latitude"),
+        F.avg("longitude").alias("longitude"),
+    ).filter(F.unix_micros("stop_end") - F.unix_micros("stop_start") >= F.lit(min_us))
+    # A segment whose pings all lie within the radius of its first ping is one
+    # stop as a whole: resolved here with partial aggregates, however long a
+    # truck stood still.  Only the other segments need the sequential scan.
+    reach = (
+        seg.join(summary.select("truck_id", "segment", "_anchor"), ["truck_id", "segment"])
+        .groupBy("truck_id", "segment")
+        .agg(
+            F.max(
+                haversine_km(F.col("_anchor.latitude"), F.col("_anchor.longitude"), F.col("latitude"), F.col("longitude"))
+            ).alias("_reach_km")
+        )
     )
-    candidates = seg.join(span.filter(F.col("_span_us") >= F.lit(min_us)), ["truck_id", "segment"], "left_semi")
+    summary = summary.join(reach, ["truck_id", "segment"])
+    whole = summary.filter(F.col("_reach_km") <= F.lit(radius_km)).select(*STOP_SCHEMA.names)
+    mixed = summary.filter(F.col("_reach_km") > F.lit(radius_km)).select("truck_id", "segment")
+    candidates = seg.join(mixed, ["truck_id", "segment"], "left_semi")
 
     def per_segment(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("event_ts")
@@ -106,7 +127,8 @@ def dwell_stops(points: DataFrame, radius_km: float = 0.2, min_minutes: float =
             )
         return pd.DataFrame(rows, columns=STOP_SCHEMA.names)
 
-    return candidates.groupBy("truck_id", "segment").applyInPandas(per_segment, STOP_SCHEMA)
+    scanned = candidates.groupBy("truck_id", "segment").applyInPandas(per_segment, STOP_SCHEMA)
+    return whole.unionByName(scanned)
 
 
 def _grid(df: DataFrame, lat: str, lon: str, cell_km: float) -> DataFrame:

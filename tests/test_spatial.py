@@ -1,4 +1,5 @@
 import numpy as np
+from pyspark.sql import functions as F
 
 from fleetlake.operators.spatial import haversine_np
 from fleetlake.plans import spatial
@@ -64,3 +65,35 @@ def test_convoy_groups_are_components(spark, sf001):
     want = {v: (min(m), len(m)) for m in members.values() for v in m}
     got = {r.truck_id: (r.group_id, r.group_size) for r in spatial.convoy_groups(spark, sf001).collect()}
     assert got == want
+
+
+def test_dwell_edge_cases_match_brute_force(spark):
+    import datetime as dt
+
+    import pandas as pd
+
+    from fleetlake.operators.spatial import dwell_stops
+
+    # Made-up pings for the test: a device parked at one spot, a run lasting
+    # exactly 15 minutes, a stop broken by a fix about 201 m away, and a truck
+    # that keeps moving.
+    t0 = dt.datetime(2026, 3, 5, 8, 0)
+    rows = []
+    rows += [("PARKED", t0 + dt.timedelta(minutes=m), 41.0, -87.0) for m in range(0, 90)]
+    rows += [("EXACT15", t0 + dt.timedelta(minutes=m), 42.0, -88.0 + 0.00001 * m) for m in range(0, 16)]
+    rows += [("EXACT15", t0 + dt.timedelta(minutes=40), 42.5, -88.0)]
+    off = 0.201 / 111.195
+    rows += [("BROKEN", t0 + dt.timedelta(minutes=m), 43.0, -89.0) for m in range(0, 10)]
+    rows += [("BROKEN", t0 + dt.timedelta(minutes=10), 43.0 + off, -89.0)]
+    rows += [("BROKEN", t0 + dt.timedelta(minutes=m), 43.0, -89.0) for m in range(11, 30)]
+    rows += [("MOVING", t0 + dt.timedelta(minutes=m), 44.0 + 0.01 * m, -90.0) for m in range(0, 60)]
+    pdf = pd.DataFrame(rows, columns=["truck_id", "event_ts", "latitude", "longitude"])
+    df = spark.createDataFrame(pdf).withColumn("event_ts", F.col("event_ts").cast("timestamp"))
+    got = sorted(
+        (r.truck_id, np.datetime64(r.stop_start, "us").astype("int64"), np.datetime64(r.stop_end, "us").astype("int64"),
+         r.pings)
+        for r in dwell_stops(df).collect()
+    )
+    want = [w[:4] for w in brute_force_stops(df.toPandas())]
+    assert got == want
+    assert {g[0] for g in got} == {"PARKED", "EXACT15", "BROKEN"}
