@@ -97,3 +97,22 @@ FROM meets GROUP BY ALL HAVING count(*) >= 3
 
 
 CONVOY_PAIRS_SQL = _convoy_pairs_sql()
+
+
+def daily_dwell_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per truck and UTC day a stop began: number of stops, total and longest dwell
+    in minutes, for spotting idle trucks and long waits at customers."""
+    from fleetlake.functions.time import utc_date
+
+    stops = dwell_stops(spark, tables_dir)
+    minutes = (F.unix_micros("stop_end") - F.unix_micros("stop_start")) / F.lit(float(MICROS_PER_MINUTE))
+    return (
+        stops.withColumn("day", utc_date(F.col("stop_start")))
+        .withColumn("_m", minutes)
+        .groupBy("truck_id", "day")
+        .agg(
+            F.count(F.lit(1)).alias("stops"),
+            F.sum("_m").alias("dwell_minutes"),
+            F.max("_m").alias("longest_stop_minutes"),
+        )
+    )

@@ -97,3 +97,20 @@ def test_dwell_edge_cases_match_brute_force(spark):
     want = [w[:4] for w in brute_force_stops(df.toPandas())]
     assert got == want
     assert {g[0] for g in got} == {"PARKED", "EXACT15", "BROKEN"}
+
+
+def test_daily_dwell_summary_adds_up(spark, sf001):
+    import datetime as dt
+
+    stops = spatial.dwell_stops(spark, sf001).collect()
+    want = {}
+    for s in stops:
+        key = (s.truck_id, s.stop_start.date())
+        m = (s.stop_end - s.stop_start) / dt.timedelta(minutes=1)
+        n, total, longest = want.get(key, (0, 0.0, 0.0))
+        want[key] = (n + 1, total + m, max(longest, m))
+    got = {(r.truck_id, r.day): (r.stops, r.dwell_minutes, r.longest_stop_minutes)
+           for r in spatial.daily_dwell_summary(spark, sf001).collect()}
+    assert got.keys() == want.keys()
+    for k, (n, total, longest) in want.items():
+        assert got[k][0] == n and abs(got[k][1] - total) < 1e-6 and abs(got[k][2] - longest) < 1e-6
