@@ -82,8 +82,10 @@ class SilverBatchWriter:
             deduped = first_arrival(valid).select(*SILVER_COLUMNS).withColumn(PARTITION, utc_date(F.col("event_ts")))
             deduped.persist()
             try:
-                deduped_rows = deduped.count()
-                inserted = self._insert_new(spark, deduped, batch_id)
+                # One small job gives the batch's event dates and its deduplicated count.
+                per_date = {r[0]: r[1] for r in deduped.groupBy(PARTITION).count().collect()}
+                deduped_rows = sum(per_date.values())
+                inserted = self._insert_new(spark, deduped, batch_id, list(per_date))
                 totals = checked.agg(
                     F.count(F.lit(1)).alias("raw_rows"),
                     F.count(F.when(F.col("reason").isNull(), 1)).alias("valid_rows"),
@@ -100,7 +102,7 @@ class SilverBatchWriter:
         finally:
             checked.unpersist()
 
-    def _insert_new(self, spark: SparkSession, deduped: DataFrame, batch_id: int) -> int:
+    def _insert_new(self, spark: SparkSession, deduped: DataFrame, batch_id: int, dates: list) -> int:
         """Append the batch's keys that Silver lacked before the batch; returns how many.
 
         Rows carry the batch that inserted them.  A replay counts its keys
@@ -113,7 +115,6 @@ class SilverBatchWriter:
             rows.hint("rebalance", PARTITION).write.mode("append").partitionBy(PARTITION).parquet(path)
             return deduped.count()
         # Only the event dates present in the batch can hold its keys.
-        dates = [r[0] for r in deduped.select(PARTITION).distinct().collect()]
         existing = spark.read.schema(SILVER_SCHEMA).parquet(path).filter(F.col(PARTITION).isin(dates))
         earlier = existing.filter(F.col(INSERTED_BY) < F.lit(batch_id))
         fresh = new_rows(earlier, rows, PING_KEY).persist()
