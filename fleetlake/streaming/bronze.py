@@ -266,3 +266,15 @@ def run_landing_quarantine(spark: SparkSession, env: Environment, table: str,
         .start()
     )
     q.awaitTermination()
+
+
+def tracked_fields(spark: SparkSession, env: Environment) -> DataFrame:
+    """The tracked landing schema as rows: field path, kinds (sorted, comma-joined),
+    first file and its landing time.  One row per field, so it stays small."""
+    doc = load_tracked(spark, env.tracked_schema)
+    rows = [
+        (f, ",".join(sorted(info["kinds"])), info["first_file"],
+         dt.datetime.fromisoformat(info["first_seen"]) if info["first_seen"] else None)
+        for f, info in sorted(doc["fields"].items())
+    ]
+    return spark.createDataFrame(rows, "field string, kinds string, first_file string, first_seen timestamp")
