@@ -3,20 +3,22 @@
 Each load overwrites the six attributes of trucks it names (NULLs included) and
 inserts new trucks; nothing is deleted.  Keys repeated with different rows in a
 load are rejected from it and written to a rejects table.  Loads already
-applied are skipped, and reapplying one would give the same table anyway.
+applied are skipped, and reapplying one would give the same table anyway.  The
+type-2 version history is kept beside it, appending only the versions each load
+starts.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fleetlake.operators.dimension import apply_load, load_conflicts
+from fleetlake.operators.dimension import accepted_load_rows, apply_load, load_conflicts, same_attributes
 from fleetlake.sources import snapshots
-from fleetlake.sources.tables import TRUCK_COLUMNS
+from fleetlake.sources.tables import TRUCK_ATTRIBUTES, TRUCK_COLUMNS
 from fleetlake.streaming.layout import Environment
-from fleetlake.streaming.tables import exists, write_batch
+from fleetlake.streaming.tables import committed_attempts, exists, read_batches, write_batch
 
 APPLIED = "_applied_loads"
 
@@ -58,9 +60,17 @@ def apply_roster_loads(spark: SparkSession, env: Environment, loads: DataFrame)
 
 # --- version history ----------------------------------------------------------
 
-_HISTORY_SCHEMA = T.StructType.fromDDL(
-    "truck_id string, valid_from timestamp, make string, model string, capacity_lbs int, "
-    "home_depot string, region string, driver string"
+_HISTORY_SCHEMA = T.StructType(
+    [
+        T.StructField("truck_id", T.StringType()),
+        T.StructField("valid_from", T.TimestampType()),
+        T.StructField("make", T.StringType()),
+        T.StructField("model", T.StringType()),
+        T.StructField("capacity_lbs", T.IntegerType()),
+        T.StructField("home_depot", T.StringType()),
+        T.StructField("region", T.StringType()),
+        T.StructField("driver", T.StringType()),
+    ]
 )
 
 
@@ -70,10 +80,6 @@ def _history_path(env: Environment) -> str:
 
 def read_history(spark: SparkSession, env: Environment) -> DataFrame:
     """The type-2 history: versions with valid_to (next version's start) and is_current."""
-    from pyspark.sql import Window
-
-    from fleetlake.streaming.tables import read_batches
-
     rows = read_batches(spark, _history_path(env), _HISTORY_SCHEMA).drop("batch_id")
     w = Window.partitionBy("truck_id").orderBy(F.col("valid_from").asc_nulls_first())
     return rows.select(
@@ -86,10 +92,6 @@ def append_history(spark: SparkSession, env: Environment, initial: DataFrame, lo
     """Append, per roster load not recorded yet (in load order), only the versions
     it starts: accepted rows whose attributes differ from the truck's current
     version, or trucks without one.  The initial roster is version zero."""
-    from fleetlake.operators.dimension import accepted_load_rows, same_attributes
-    from fleetlake.sources.tables import TRUCK_ATTRIBUTES
-    from fleetlake.streaming.tables import committed_attempts
-
     path = _history_path(env)
     recorded = set(committed_attempts(spark, path))
     if 0 not in recorded:
