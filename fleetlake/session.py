@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job here assumes: UTC session clock (date and hour boundaries are
 # computed zone-independently anyway, this keeps displayed values in UTC),
@@ -27,13 +27,19 @@ def build_session(master: str | None = None, app_name: str = "fleetlake", conf:
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared checkpoint folder named by ``spark.checkpoint.dir``.
+    """The shared folder for checkpoints and intermediate tables.
 
-    Lineage is cut only into this cluster-wide folder, never a machine-local one,
-    so a lost executor does not lose checkpointed data.
+    It is the one ``spark.checkpoint.dir`` names; where that is unset, a folder in
+    the warehouse, which executors share as well.  Never a machine-local folder
+    of its own, so a lost executor does not lose checkpointed data.
     """
     path = spark.conf.get("spark.checkpoint.dir", None)
-    if not path:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
-    spark.sparkContext.setCheckpointDir(path)
-    return path
+    return path or spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
+
+
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """``df`` computed once and kept in the shared checkpoint folder."""
+    context = df.sparkSession.sparkContext
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(checkpoint_dir(df.sparkSession))
+    return df.checkpoint()
