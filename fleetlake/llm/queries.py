@@ -10,7 +10,12 @@ from pyspark.sql import functions as F
 
 from fleetlake.llm.byte_bpe import encode_bytes
 from fleetlake.llm.exact_dedup import exact_copies
+from fleetlake.llm.html_text import extract_pages
+from fleetlake.llm.language import identify_language
+from fleetlake.llm.licenses import scan_licenses
 from fleetlake.llm.packing import pack_documents
+from fleetlake.llm.pii import KINDS, find_personal_data, in_order
+from fleetlake.llm.repeats import remove_repeats
 from fleetlake.llm.simhash import near_duplicates
 
 
@@ -37,3 +42,35 @@ def byte_tokenized_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return found.select(
         "doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")
     )
+
+
+def identified_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Language of every document, from its text, declared language and source."""
+    docs = spark.read.parquet(f"{tables_dir}/documents.parquet")
+    return identify_language(docs, docs["lang"], docs["source"]).drop("text_hash")
+
+
+def personal_data_in_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Number of finds of each kind, and all places of personal data, per document."""
+    found = find_personal_data(spark.read.parquet(f"{tables_dir}/documents.parquet"))
+    counts = [F.size(F.filter("base", lambda s: s["kind"] == k)).cast("long").alias(f"n_{k}") for k in KINDS]
+    return found.select(
+        "doc_id", *counts, F.sha2(in_order(F.col("base")), 256).alias("base_sha256"),
+        in_order(F.concat("base", "learned")).alias("spans"),
+    )
+
+
+def licensed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Licences that every document names, with the places of the commonest phrases."""
+    return scan_licenses(spark.read.parquet(f"{tables_dir}/documents.parquet")).drop("statements")
+
+
+def main_text_of_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The article of every web page, without what surrounds it."""
+    return extract_pages(spark.read.parquet(f"{tables_dir}/pages.parquet"))
+
+
+def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without strings of 200 bytes that stand elsewhere."""
+    found = remove_repeats(spark.read.parquet(f"{tables_dir}/documents.parquet"))
+    return found.withColumn("kept_sha256", F.sha2("kept", 256)).drop("kept")
