@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import gc
+
 from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job here assumes: UTC session clock (date and hour boundaries are
@@ -43,3 +45,14 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     if not context.getCheckpointDir():
         context.setCheckpointDir(checkpoint_dir(df.sparkSession))
     return df.checkpoint()
+
+
+def free_shuffles(spark: SparkSession) -> None:
+    """Lets go of the shuffle files of finished jobs.
+
+    Spark deletes them once the driver's JVM has collected the plans that wrote
+    them.  A driver with memory to spare may do that long after a job of several
+    steps has filled the executors' disks, so such jobs ask for it between steps.
+    """
+    gc.collect()
+    spark.sparkContext._jvm.System.gc()
