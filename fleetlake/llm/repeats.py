@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetlake.session import cut_lineage
+from fleetlake.session import cut_lineage, free_shuffles
 
 #: Length in bytes of an anchor. Shorter ones repeat by chance, longer ones are denser.
 ANCHOR = 40
@@ -43,7 +43,11 @@ def piece_hashes(code: np.ndarray, length: int) -> np.ndarray:
 
 
 def anchored_runs(raw: bytes, length: int) -> np.ndarray:
-    """Runs of window starts with one anchor: first start, last start, anchor place, anchor, snippet hash."""
+    """Runs of window starts with one anchor: the run, the anchor, and a hash of the snippet.
+
+    A run is one number: the first start, then in 16 bits each how many starts
+    follow it and how far behind it the anchor stands.
+    """
     rows = []
     for begin in range(0, len(raw) - length + 1, BLOCK):
         code = np.frombuffer(raw, dtype=np.uint8, offset=begin)[: BLOCK + length - 1]
@@ -64,8 +68,9 @@ def anchored_runs(raw: bytes, length: int) -> np.ndarray:
             hashlib.blake2b(data[a : b + length], digest_size=8, salt=(p - a).to_bytes(2, "little")).digest()
             for a, b, p in zip(first.tolist(), last.tolist(), at[first].tolist())
         )
-        rows.append(np.stack([first + begin, last + begin, at[first] + begin, anchor, np.frombuffer(snippet, dtype="<i8")]))
-    return np.concatenate(rows, axis=1) if rows else np.zeros((5, 0), dtype=np.int64)
+        run = (first + begin) << 32 | (last - first) << 16 | (at[first] - first)
+        rows.append(np.stack([run, anchor, np.frombuffer(snippet, dtype="<i8")]))
+    return np.concatenate(rows, axis=1) if rows else np.zeros((3, 0), dtype=np.int64)
 
 
 def repeated_ends(columns: np.ndarray, length: int) -> np.ndarray:
@@ -150,28 +155,28 @@ def remove_repeats(
     rows = docs.select(F.col(id_col).alias("id"), F.xxhash64(id_col).alias(key[0]), F.xxhash64(text).alias(key[1]), text.alias("text"))
 
     def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = [*key, "first", "last", "place", "anchor", "snippet"]
+        names = [*key, "run", "anchor", "snippet"]
         for batch in batches:
             found = [anchored_runs(t.as_py().encode(), length) for t in batch.column("text")]
             if found:
                 owner = pa.array(np.repeat(np.arange(len(found)), [x.shape[1] for x in found]))
-                first, last, place, anchor, snippet = np.concatenate(found, axis=1)
-                runs = [*(pa.array(x, pa.int32()) for x in (first, last, place)), pa.array(anchor), pa.array(snippet)]
+                runs = map(pa.array, np.concatenate(found, axis=1))
                 yield pa.RecordBatch.from_arrays([*(batch.column(k).take(owner) for k in key), *runs], names)
 
     runs = rows.select(*key, "text").mapInArrow(
-        anchors, "id_hash long, text_hash long, first int, last int, place int, anchor long, snippet long"
+        anchors, "id_hash long, text_hash long, run long, anchor long, snippet long"
     )
     shared = runs.groupBy("anchor").agg(F.count("*").alias("n"), (F.min("snippet") != F.max("snippet")).alias("varied"))
     hits = cut_lineage(runs.join(shared.where("n > 1").drop("n"), "anchor"))
+    free_shuffles(docs.sparkSession)
 
     # Of each different snippet under a shared anchor, one is fetched from its text.
     varied = hits.where("varied").groupBy("anchor", "snippet").agg(
-        F.count("*").alias("copies"), F.min(F.struct(*key, "first", "last", "place")).alias("at")
+        F.count("*").alias("copies"), F.min(F.struct(*key, "run")).alias("at")
     )
     sizes = varied.groupBy("anchor").agg((F.count("*") > crowd).alias("crowded"))
     wanted = varied.join(sizes, "anchor").groupBy(*[F.col(f"at.{k}").alias(k) for k in key]).agg(
-        F.collect_list(F.struct("anchor", "snippet", "crowded", "at.first", "at.last", "at.place")).alias("wanted")
+        F.collect_list(F.struct("anchor", "snippet", "crowded", "at.run")).alias("wanted")
     )
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -180,13 +185,15 @@ def remove_repeats(
             for text, wanted in zip(batch.column("text"), batch.column("wanted")):
                 raw, out = text.as_py().encode(), []
                 for w in wanted.as_py():
-                    out.append({**w, "before": w["place"] - w["first"], "raw": raw[w["first"] : w["last"] + length]})
+                    first, more, before = w["run"] >> 32, w["run"] >> 16 & 0xFFFF, w["run"] & 0xFFFF
+                    out.append({**w, "before": before, "raw": raw[first : first + more + length]})
                 yield pa.RecordBatch.from_pylist(out, schema)
 
     snippets = cut_lineage(
         rows.join(wanted, key).select("text", "wanted")
         .mapInArrow(cut, "anchor long, snippet long, crowded boolean, before int, raw binary")
     )
+    free_shuffles(docs.sparkSession)
     starts = "anchor long, snippet long, starts array<int>"
     sorted_ = snippets.where("not crowded").repartition("anchor").sortWithinPartitions("anchor")
     sorted_ = sorted_.mapInArrow(lambda batches: snippet_rows(batches, length), starts)
@@ -200,10 +207,13 @@ def remove_repeats(
 
     # A snippet that stands elsewhere as a whole is repeated throughout.
     partly = varied.select("anchor", "snippet", "copies").join(sorted_.unionByName(crowded), ["anchor", "snippet"], "left")
-    whole = F.array(F.struct(F.col("first").alias("from"), (F.col("last") + length).alias("to")))
-    parts = F.transform("starts", lambda x: F.struct((F.col("first") + x).alias("from"), (F.col("first") + x + length).alias("to")))
-    covered = hits.join(partly, ["anchor", "snippet"], "left").select(
-        *key, F.when(~F.col("varied") | (F.col("copies") > 1), whole).otherwise(parts).alias("spans")
+    first, more = F.shiftright("run", 32), F.shiftright("run", 16).bitwiseAND(F.lit(0xFFFF))
+    whole = F.array(F.struct(first.alias("from"), (first + more + length).alias("to")))
+    parts = F.transform("starts", lambda x: F.struct((first + x).alias("from"), (first + x + length).alias("to")))
+    covered = (
+        hits.where("varied").join(partly, ["anchor", "snippet"])
+        .select(*key, F.when(F.col("copies") > 1, whole).otherwise(parts).alias("spans"))
+        .unionByName(hits.where("not varied").select(*key, whole.alias("spans")))
     )
     spans = covered.where(F.size("spans") > 0).groupBy(*key).agg(F.flatten(F.collect_list("spans")).alias("spans"))
 
