@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import os
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
 from tokenizers import Tokenizer
 
 #: Words remembered by one Python worker before it starts anew.
-REMEMBERED = 400_000
+REMEMBERED = 1_000_000
 
 
 class WordTokens:
@@ -21,23 +23,45 @@ class WordTokens:
     """
 
     def __init__(self, path: str):
+        # A task has one core; threads of the library would only take others' time.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
+        size = self.tokenizer.get_vocab_size()
+        self.closes = np.array([self.tokenizer.id_to_token(i).endswith("</w>") for i in range(size)])
         self.words: dict[str, bytes] = {}
 
-    def encode(self, text: str) -> bytes:
-        """The ids as little-endian unsigned 32-bit numbers."""
-        words = text.replace("\n", " ").split(" ")
+    def learn(self, words: Iterable[str]) -> None:
+        """Encodes new words.
+
+        A full stop or comma after letters is a token of its own, and ASCII letters
+        count as lower case, so most new words are known ones in another guise.
+        """
+        known, parts = self.words, {}
+        for w in words:
+            core, tail = (w[:-1], w[-1]) if w[-1:] in (".", ",") and w[:-1].isalpha() else (w, "")
+            parts[w] = (core.lower() if core.isascii() else core, tail)
+        new = set().union(*parts.values()).difference(known)
+        # Only the last token of a run of letters closes a word: many go in one string.
+        letters = [x for x in new if x.isalpha()]
+        ids = np.array(self.tokenizer.encode_batch_fast([" ".join(letters)], add_special_tokens=False)[0].ids, dtype="<u4")
+        raw, ends = ids.tobytes(), (4 * np.flatnonzero(self.closes[ids]) + 4).tolist()
+        known.update(zip(letters, [raw[a:b] for a, b in zip([0, *ends], ends)]))
+        others = list(new.difference(letters))
+        for x, found in zip(others, self.tokenizer.encode_batch_fast(others, add_special_tokens=False)):
+            known[x] = np.array(found.ids, dtype="<u4").tobytes()
+        for w, (core, tail) in parts.items():
+            known[w] = known[core] + known[tail]
+
+    def encode(self, texts: list[str]) -> Iterator[bytes]:
+        """The ids of each text as little-endian unsigned 32-bit numbers."""
+        if len(self.words) > REMEMBERED:
+            self.words = {}
+        split = [text.replace("\n", " ").split(" ") for text in texts]
+        self.learn(set().union(*split).difference(self.words))
         known = self.words
-        try:
-            return b"".join([known[w] for w in words])
-        except KeyError:
-            if len(known) > REMEMBERED:
-                known.clear()
-            new = list({w for w in words if w not in known})
-            for w, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-                known[w] = np.array(found.ids, dtype="<u4").tobytes()
-            return b"".join([known[w] for w in words])
+        for words in split:
+            yield b"".join([known[w] for w in words])
 
 
 @lru_cache(maxsize=2)
