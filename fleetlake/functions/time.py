@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 # fraction, then optionally 'Z' or a +HH:MM / -HH:MM offset.
 ISO_PING_TIME = (
     r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}"
-    r"(\.[0-9]{1,6})?(Z|[+-][0-9]{2}:[0-9]{2})?$"
+    r"(\.[0-9]{1,6})?(Z|[+-][0-9]{2}:[0-9]{2})?\z"
 )
 
 

@@ -155,6 +155,11 @@ def extra_fields(doc: dict, exclude: tuple[str, ...] = ()) -> T.StructType:
 
 # --- the stream -------------------------------------------------------------
 
+#: Files are ingested however old they are: copies keep their dates, and devices
+#: upload late.  Spark would pass over those a week older than the newest.
+ANY_AGE = "36500d"
+
+
 def bronze_rows(lines: DataFrame, extra: T.StructType | None = None) -> DataFrame:
     """Bronze rows of landing lines (columns ``line`` and ``source_file``).
 
@@ -184,6 +189,7 @@ def bronze_stream(spark: SparkSession, landing_dir: str, extra: T.StructType | N
         spark.readStream.format("text")
         .option("recursiveFileLookup", "true")
         .option("pathGlobFilter", LANDING_GLOB)
+        .option("maxFileAge", ANY_AGE)
         .option("maxFilesPerTrigger", max_files_per_trigger)
         .load(landing_dir)
         .select(F.col("value").alias("line"), F.col("_metadata.file_path").alias("source_file"))
@@ -192,7 +198,7 @@ def bronze_stream(spark: SparkSession, landing_dir: str, extra: T.StructType | N
 
 
 def run_bronze(spark: SparkSession, env: Environment, carry_extra: bool = False,
-               exclude_fields: tuple[str, ...] = ("diag",), max_files_per_trigger: int = 1000) -> dict:
+               exclude_fields: tuple[str, ...] = (), max_files_per_trigger: int = 1000) -> dict:
     """Ingest every landed file not ingested before, then stop.
 
     Returns the tracked schema document.  With ``carry_extra`` the tracked
@@ -253,6 +259,7 @@ def run_landing_quarantine(spark: SparkSession, env: Environment, table: str,
         .option("wholetext", "true")
         .option("recursiveFileLookup", "true")
         .option("pathGlobFilter", LANDING_GLOB)
+        .option("maxFileAge", ANY_AGE)
         .option("maxFilesPerTrigger", max_files_per_trigger)
         .load(env.landing)
         .select("value", F.col("_metadata.file_path").alias("file_path"))

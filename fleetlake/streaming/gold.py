@@ -23,7 +23,7 @@ from fleetlake.sources import snapshots
 from fleetlake.sources.tables import TRUCK_ATTRIBUTES
 from fleetlake.streaming.layout import Environment
 from fleetlake.streaming.silver import SILVER_SCHEMA
-from fleetlake.streaming.tables import write_batch
+from fleetlake.streaming.tables import numbered_on, write_batch
 
 GOLD_BASE_SCHEMA = T.StructType(
     [
@@ -167,8 +167,9 @@ def run_gold(spark: SparkSession, env: Environment, dimension: DataFrame | Calla
     dim = dim.select("truck_id", *TRUCK_ATTRIBUTES).persist()
     try:
         stream = spark.readStream.schema(SILVER_SCHEMA).parquet(silver_path or env.silver)
+        write = numbered_on(spark, env.checkpoint("gold"), env.gold_changes, GoldBatchWriter(env, dim, clock, on_written))
         q = (
-            stream.writeStream.foreachBatch(GoldBatchWriter(env, dim, clock, on_written))
+            stream.writeStream.foreachBatch(write)
             .option("checkpointLocation", env.checkpoint("gold"))
             .trigger(availableNow=True)
             .start()

@@ -26,7 +26,7 @@ from fleetlake.operators.merge import new_rows
 from fleetlake.operators.refine import PING_KEY, SILVER_COLUMNS, first_arrival, with_reject_reason
 from fleetlake.streaming.bronze import BRONZE_COLUMNS, BRONZE_SCHEMA
 from fleetlake.streaming.layout import Environment
-from fleetlake.streaming.tables import write_batch
+from fleetlake.streaming.tables import numbered_on, write_batch
 
 PARTITION = "event_date"
 INSERTED_BY = "inserted_by_batch"
@@ -141,8 +141,9 @@ def run_silver(spark: SparkSession, env: Environment, bronze_path: str | None =
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     stream = reader.parquet(bronze_path or env.bronze).select(*BRONZE_COLUMNS)
+    write = numbered_on(spark, env.checkpoint("silver"), env.quarantine, SilverBatchWriter(env, on_written))
     q = (
-        stream.writeStream.foreachBatch(SilverBatchWriter(env, on_written))
+        stream.writeStream.foreachBatch(write)
         .option("checkpointLocation", env.checkpoint("silver"))
         .trigger(availableNow=True)
         .start()

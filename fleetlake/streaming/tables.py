@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import time
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -32,6 +32,31 @@ def exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(p)
 
 
+def numbered_on(spark: SparkSession, checkpoint: str, table: str, write: Callable[[DataFrame, int], None]) -> Callable[[DataFrame, int], None]:
+    """``write`` for ``foreachBatch``, with batch numbers that go on after those in ``table``.
+
+    Spark counts batches from 0 again under a new checkpoint.  Such a stream starts
+    behind every batch written before, so that it merges with all of them and hides
+    none.  Its first number is kept with the checkpoint: a replay after a crash
+    gets the numbers of its first attempt.
+    """
+    fs, p, jvm = _fs(spark, checkpoint)
+
+    def numbers(folder, prefix: str) -> list[int]:
+        names = [x.getPath().getName() for x in fs.listStatus(folder)] if fs.exists(folder) else []
+        return [int(n[len(prefix):]) for n in names if n.startswith(prefix)]
+
+    kept = numbers(p, "first_batch=")
+    if kept:
+        first = kept[0]
+    elif fs.exists(jvm.org.apache.hadoop.fs.Path(p, "offsets")):
+        first = 0
+    else:
+        first = 1 + max(numbers(jvm.org.apache.hadoop.fs.Path(table), f"{BATCH}="), default=-1)
+        fs.mkdirs(jvm.org.apache.hadoop.fs.Path(p, f"first_batch={first}"))
+    return lambda batch, batch_id: write(batch, first + batch_id)
+
+
 def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     """Write ``df`` as a new attempt of batch ``batch_id``."""
     attempt = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"

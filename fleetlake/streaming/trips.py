@@ -24,7 +24,7 @@ from pyspark.sql import types as T
 from fleetlake.plans.movement import TRIP_GAP_SECONDS, legs, trips
 from fleetlake.streaming.layout import Environment
 from fleetlake.streaming.silver import SILVER_SCHEMA, read_silver
-from fleetlake.streaming.tables import BATCH, read_batches, write_batch
+from fleetlake.streaming.tables import BATCH, numbered_on, read_batches, write_batch
 
 TRIP_SCHEMA = T.StructType(
     [
@@ -108,8 +108,9 @@ class TripBatchWriter:
 def run_trip_table(spark: SparkSession, env: Environment, table: str) -> None:
     """Fold every Silver row not processed before into the trip table."""
     stream = spark.readStream.schema(SILVER_SCHEMA).parquet(env.silver)
+    write = numbered_on(spark, env.checkpoint("trips"), _paths(table)[0], TripBatchWriter(env, table))
     q = (
-        stream.writeStream.foreachBatch(TripBatchWriter(env, table))
+        stream.writeStream.foreachBatch(write)
         .option("checkpointLocation", env.checkpoint("trips"))
         .trigger(availableNow=True)
         .start()

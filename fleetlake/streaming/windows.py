@@ -24,7 +24,7 @@ from fleetlake.operators.refine import valid_pings
 from fleetlake.streaming.bronze import BRONZE_COLUMNS, BRONZE_SCHEMA
 from fleetlake.streaming.layout import Environment
 from fleetlake.streaming.silver import SILVER_SCHEMA
-from fleetlake.streaming.tables import latest_rows, read_batches, write_batch
+from fleetlake.streaming.tables import latest_rows, numbered_on, read_batches, write_batch
 
 WINDOW = "10 minutes"
 COUNT_SCHEMA = T.StructType(
@@ -45,10 +45,11 @@ def _counts(stream: DataFrame) -> DataFrame:
 def run_window_counts(spark: SparkSession, env: Environment, table: str) -> None:
     """Update the per-truck 10-minute counts from Silver rows not counted before."""
     silver = spark.readStream.schema(SILVER_SCHEMA).parquet(env.silver)
+    write = numbered_on(spark, env.checkpoint("window_counts"), table, lambda df, batch_id: write_batch(df, table, batch_id))
     q = (
         _counts(silver)
         .writeStream.outputMode("update")
-        .foreachBatch(lambda df, batch_id: write_batch(df, table, batch_id))
+        .foreachBatch(write)
         .option("checkpointLocation", env.checkpoint("window_counts"))
         .trigger(availableNow=True)
         .start()
@@ -74,10 +75,11 @@ def run_watermarked_counts(spark: SparkSession, env: Environment, table: str, la
         F.unix_micros("event_ts") <= F.unix_micros("ingestion_ts") + F.lit(max_ahead_seconds * 1_000_000)
     )
     deduped = v.withWatermark("event_ts", lateness).dropDuplicatesWithinWatermark(["truck_id", "event_ts"])
+    write = numbered_on(spark, env.checkpoint("watermarked_counts"), table, lambda df, batch_id: write_batch(df, table, batch_id))
     q = (
         _counts(deduped)
         .writeStream.outputMode("append")
-        .foreachBatch(lambda df, batch_id: write_batch(df, table, batch_id))
+        .foreachBatch(write)
         .option("checkpointLocation", env.checkpoint("watermarked_counts"))
         .trigger(availableNow=True)
         .start()
@@ -86,4 +88,4 @@ def run_watermarked_counts(spark: SparkSession, env: Environment, table: str, la
 
 
 def read_watermarked_counts(spark: SparkSession, table: str) -> DataFrame:
-    return read_batches(spark, table, COUNT_SCHEMA).drop("batch_id")
+    return latest_rows(read_batches(spark, table, COUNT_SCHEMA), ["truck_id", "window_start"])
