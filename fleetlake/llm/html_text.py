@@ -153,7 +153,7 @@ def trained_tree() -> Split | float:
 
 
 def main_text(page: str | None) -> str:
-    """The blocks that the tree takes for the article, in page order, one a line."""
+    """The blocks that the tree takes for the article, in page order, with an empty line between them."""
     blocks, kept = text_blocks(page or ""), []
     for block, row in zip(blocks, features(blocks).tolist()):
         node = trained_tree()
@@ -161,7 +161,7 @@ def main_text(page: str | None) -> str:
             node = node.low if row[node.feature] <= node.most else node.high
         if node >= 0.5:
             kept.append(block.text)
-    return "\n".join(kept)
+    return "\n\n".join(kept)
 
 
 def extract_pages(pages: DataFrame, keys: tuple[str, ...] = ("page_id", "url"), html_col: str = "html") -> DataFrame:
