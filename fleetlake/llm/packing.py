@@ -25,8 +25,6 @@ from fleetlake.llm.word_tokens import word_tokens
 from fleetlake.session import cut_lineage
 
 CAPACITY = 2048
-#: Texts encoded in one go.
-TOGETHER = 500
 
 #: Lengths in one sequence, longest first, and how many sequences look like it.
 Pattern = tuple[tuple[int, ...], int]
@@ -44,14 +42,12 @@ def token_pieces(
         tokens = word_tokens(tokenizer_file)
         for batch in batches:
             at, rows = [], []
-            for first in range(0, len(batch), TOGETHER):
-                texts = [t.as_py() or "" for t in batch.column("text")[first : first + TOGETHER]]
-                for i, ids in enumerate(tokens.encode(texts), first):
-                    ids += bytes(4)
-                    for piece, start in enumerate(range(0, len(ids), 4 * capacity)):
-                        part = ids[start : start + 4 * capacity]
-                        at.append(i)
-                        rows.append((piece, start // 4, len(part) // 4, zlib.crc32(part), part if with_ids else None))
+            for i, ids in enumerate(tokens.encode(batch.column("text"))):
+                ids += bytes(4)
+                for piece, start in enumerate(range(0, len(ids), 4 * capacity)):
+                    part = ids[start : start + 4 * capacity]
+                    at.append(i)
+                    rows.append((piece, start // 4, len(part) // 4, zlib.crc32(part), part if with_ids else None))
             if rows:
                 kinds = [pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.binary()]
                 columns = [pa.array(c, k) for c, k in zip(zip(*rows), kinds)]

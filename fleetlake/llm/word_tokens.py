@@ -3,23 +3,41 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterable, Iterator
+import re
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+import tiktoken
 from tokenizers import Tokenizer
 
-#: Words remembered by one Python worker before it starts anew.
-REMEMBERED = 1_000_000
+#: Words of visible ASCII characters and Latin letters, which keep their form under
+#: normalisation.  The sign that opens a special token is left out, and so is the
+#: dotted capital I, whose lower case is two characters.
+PLAIN = r"^[!-;=-~À-ÖØ-öø-įı-ſ]*$"
+#: How the tokenizer splits a lower-case word before merging.
+PIECE = re.compile(r"'(?:s|t|re|ve|m|ll|d)|[^\W\d_]+|\d|(?:[^\w\s]|_)+")
+
+
+def byte_letters() -> dict[str, int]:
+    """The letters by which byte-level vocabularies write the 256 bytes.
+
+    Visible Latin-1 characters stand for themselves, the others follow from U+0100 on.
+    """
+    visible = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    others = [b for b in range(256) if b not in visible]
+    return {chr(b): b for b in visible} | {chr(256 + i): b for i, b in enumerate(others)}
 
 
 class WordTokens:
-    """Encodes texts word by word and remembers the words.
+    """Encodes many texts at once, each different word only once.
 
     The vocabulary drops white space and never joins across it, so a text's ids
-    are those of its words in order.  Most words of a corpus repeat, which makes
-    this several times faster than encoding each text.  Strings that spell a
-    special token are ordinary text.
+    are those of its words in order.  Plain words go in one string to a merger
+    that knows the same vocabulary, with a blank for the end of a word; all others
+    go to the tokenizer itself.  Strings that spell a special token are ordinary text.
     """
 
     def __init__(self, path: str):
@@ -27,41 +45,56 @@ class WordTokens:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
-        size = self.tokenizer.get_vocab_size()
-        self.closes = np.array([self.tokenizer.id_to_token(i).endswith("</w>") for i in range(size)])
-        self.words: dict[str, bytes] = {}
+        letters, ranks = byte_letters(), {}
+        for token, i in self.tokenizer.get_vocab(with_added_tokens=False).items():
+            word = token.removesuffix("</w>")
+            if all(c in letters for c in word) and i not in self.tokenizer.get_added_tokens_decoder():
+                ranks[bytes(letters[c] for c in word) + b" " * (word != token)] = i
+        self.merger = tiktoken.Encoding("words", pat_str=r"[^ \n]+ |\n", mergeable_ranks=ranks, special_tokens={})
+        self.newline = ranks[b"\n"]
+
+    def encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Ids of all words, and where each word's begin and how many they are."""
+        is_plain = pc.match_substring_regex(words, PLAIN)
+        plain, others = words.filter(is_plain), words.filter(pc.invert(is_plain)).to_pylist()
+        lines = pc.binary_join(pa.ListArray.from_arrays([0, len(plain)], plain), "\n")[0].as_py().lower() + "\n"
+        found = self.merger.encode_to_numpy(PIECE.sub(r"\g<0> ", lines), disallowed_special=())
+        ends = found == self.newline
+        rest = [np.array(e.ids, dtype=np.uint32) for e in self.tokenizer.encode_batch_fast(others, add_special_tokens=False)]
+        first = np.diff(np.flatnonzero(ends), prepend=-1)[: len(plain)] - 1
+        size = np.concatenate([first, [len(x) for x in rest]]).astype(np.int32)
+        # The other words' ids stand behind those of all plain ones.
+        order = np.argsort(~is_plain.to_numpy(zero_copy_only=False), kind="stable")
+        sizes, starts = np.zeros((2, len(words)), dtype=np.int32)
+        sizes[order], starts[order] = size, np.cumsum(size) - size
+        return np.concatenate([found[~ends], *rest]).astype("<u4"), starts, sizes
 
-    def learn(self, words: Iterable[str]) -> None:
-        """Encodes new words.
+    def encode(self, texts: pa.Array, block_bytes: int = 16_000_000) -> Iterator[bytes]:
+        """The ids of each text as little-endian unsigned 32-bit numbers; null counts as empty.
 
-        A full stop or comma after letters is a token of its own, and ASCII letters
-        count as lower case, so most new words are known ones in another guise.
+        Texts go in blocks of about ``block_bytes``; a longer one is a block of its own.
         """
-        known, parts = self.words, {}
-        for w in words:
-            core, tail = (w[:-1], w[-1]) if w[-1:] in (".", ",") and w[:-1].isalpha() else (w, "")
-            parts[w] = (core.lower() if core.isascii() else core, tail)
-        new = set().union(*parts.values()).difference(known)
-        # Only the last token of a run of letters closes a word: many go in one string.
-        letters = [x for x in new if x.isalpha()]
-        ids = np.array(self.tokenizer.encode_batch_fast([" ".join(letters)], add_special_tokens=False)[0].ids, dtype="<u4")
-        raw, ends = ids.tobytes(), (4 * np.flatnonzero(self.closes[ids]) + 4).tolist()
-        known.update(zip(letters, [raw[a:b] for a, b in zip([0, *ends], ends)]))
-        others = list(new.difference(letters))
-        for x, found in zip(others, self.tokenizer.encode_batch_fast(others, add_special_tokens=False)):
-            known[x] = np.array(found.ids, dtype="<u4").tobytes()
-        for w, (core, tail) in parts.items():
-            known[w] = known[core] + known[tail]
-
-    def encode(self, texts: list[str]) -> Iterator[bytes]:
-        """The ids of each text as little-endian unsigned 32-bit numbers."""
-        if len(self.words) > REMEMBERED:
-            self.words = {}
-        split = [text.replace("\n", " ").split(" ") for text in texts]
-        self.learn(set().union(*split).difference(self.words))
-        known = self.words
-        for words in split:
-            yield b"".join([known[w] for w in words])
+        texts = pc.fill_null(texts, "")
+        length, start = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64), 0
+        while start < len(texts):
+            before = length[start - 1] if start else 0
+            end = max(start + 1, int(np.searchsorted(length, before + block_bytes, side="right")))
+            yield from self._encode_block(texts[start:end])
+            start = end
+
+    def _encode_block(self, texts: pa.Array) -> Iterator[bytes]:
+        split = pc.split_pattern(pc.replace_substring(texts, "\n", " "), " ")
+        words = split.values.dictionary_encode()
+        ids, starts, sizes = self.encode_words(words.dictionary)
+        word = words.indices.to_numpy()
+        size = sizes[word]
+        ends = np.append(0, np.cumsum(size, dtype=np.int64))
+        # Within a block all places fit 32 bits.
+        shift = starts[word] - ends[:-1].astype(np.int32)
+        ids = ids[np.repeat(shift, size) + np.arange(ends[-1], dtype=np.int32)]
+        bounds = ends[split.offsets.to_numpy()].tolist()
+        for a, b in zip(bounds, bounds[1:]):
+            yield ids[a:b].tobytes()
 
 
 @lru_cache(maxsize=2)

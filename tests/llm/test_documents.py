@@ -7,11 +7,15 @@ import re
 import zlib
 from collections import defaultdict
 
+import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from tokenizers import Tokenizer
 
-from fleetlake.llm import byte_bpe, exact_dedup, html_text, language, licenses, packing, pii, repeats, simhash, syncmers
+from fleetlake.llm import (
+    byte_bpe, exact_dedup, html_text, language, licenses, packing, pii, repeats, simhash, syncmers, word_tokens,
+)
 
 SCHEMA = "doc_id long, text string, lang string, source string, kept string, id string, bits int"
 WORDS = "the river runs past an old mill where two brothers once ground corn for every farm in that valley".split()
@@ -140,6 +144,19 @@ def test_packing_round_trip(docs):
     assert len(sequences) <= 1.02 * sum(r["length"] for r in found) / 256 + 1
 
 
+def test_word_tokens_equal_the_tokenizer():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    tokenizer = Tokenizer.from_file(path)
+    tokenizer.encode_special_tokens = True
+    signs = [*"aaeeiostnrlABCz019_''.,-<|>!#*$&;  \n\t\r\x00\x1cçñœŒİıſŉÿ×÷ªµ²中ΣσΏ😀́ ", "'s", "'RE", "<|endoftext|>"]
+    rng = random.Random(1)
+    texts = [None, "", *("".join(rng.choices(signs, k=rng.randrange(30))) for _ in range(3000))]
+    expected = [tokenizer.encode(t or "", add_special_tokens=False).ids for t in texts]
+    for block_bytes in (1, 1000, 16_000_000):
+        found = word_tokens.word_tokens(path).encode(pa.array(texts), block_bytes)
+        assert [np.frombuffer(ids, dtype="<u4").tolist() for ids in found] == expected
+
+
 def test_crossover_keeps_every_document():
     import numpy as np
 
@@ -254,7 +271,7 @@ def test_main_text():
     page = (f"<html><head><title>T</title><script>if (a<b) x('<p>no</p>')</script></head><body><header>{menu}</header>"
             f"<div class='ad big'>Cheap &amp; good</div><article><h1>Rain &amp;\n hills</h1><p>{long}<br>More</p><p>Ok.</p>"
             f"<div id=comments><p>{long}</p></div></article><footer>End</footer>")
-    assert html_text.main_text(page).split("\n") == ["Rain & hills", " ".join(f"{long} More".split()), "Ok."]
+    assert html_text.main_text(page).split("\n\n") == ["Rain & hills", " ".join(f"{long} More".split()), "Ok."]
     assert html_text.main_text(f"<div>{menu}</div><p>{long}</p><p>{long}</p>").count("Rain fell") == 6
     assert [html_text.main_text(x) for x in (None, "", "<", "<!-- open", "</p></div>")][:2] == ["", ""]
 
