@@ -12,7 +12,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -34,9 +34,6 @@ BRONZE_COLUMNS = tuple(BRONZE_SCHEMA.names)
 # Strict JSON: no single-quoted strings; NaN and infinities are numbers.
 JSON_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "true"}
 LANDING_GLOB = "*.json"
-# Seconds of overlap when looking for files landed since the last schema scan,
-# so a file written in the same second as that scan is not missed.
-SCHEMA_SCAN_OVERLAP = dt.timedelta(minutes=1)
 
 
 # --- tracked landing schema -------------------------------------------------
@@ -59,7 +56,7 @@ def load_tracked(spark: SparkSession, schema_dir: str) -> dict:
     """The newest tracked landing schema document, empty when none was saved yet."""
     docs = _documents(spark, schema_dir)
     if not docs:
-        return {"fields": {}, "scanned_through": None}
+        return {"fields": {}}
     fs, _, jvm = _hadoop(spark, schema_dir)
     stream = fs.open(docs[-1])
     try:
@@ -82,11 +79,18 @@ def save_tracked(spark: SparkSession, schema_dir: str, doc: dict) -> None:
         out.close()
 
 
-def landed_lines(spark: SparkSession, landing_dir: str, modified_after: str | None = None) -> DataFrame:
-    reader = spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", LANDING_GLOB)
-    if modified_after:
-        reader = reader.option("modifiedAfter", modified_after)
-    return reader.text(landing_dir).select(
+#: Files are read however old they are: copies keep their dates, and devices
+#: upload late.  Spark would pass over those a week older than the newest.
+ANY_AGE = "36500d"
+
+
+def landed_lines(spark: SparkSession, landing_dir: str, max_files_per_trigger: int, **options: str) -> DataFrame:
+    """A stream of the text of landed files, each read once."""
+    reader = spark.readStream.format("text").options(
+        recursiveFileLookup="true", pathGlobFilter=LANDING_GLOB, maxFileAge=ANY_AGE,
+        maxFilesPerTrigger=max_files_per_trigger, **options,
+    )
+    return reader.load(landing_dir).select(
         F.col("value").alias("line"),
         F.col("_metadata.file_path").alias("file_path"),
         F.col("_metadata.file_modification_time").alias("file_modified_at"),
@@ -101,38 +105,33 @@ def field_summary(lines: DataFrame) -> DataFrame:
         F.collect_set("f.kind").alias("kinds"),
         F.collect_set("f.spark_type").alias("types"),
         F.min(F.struct("file_modified_at", "file_path")).alias("first"),
-        F.max("file_modified_at").alias("last"),
     )
 
 
-def track_schema(spark: SparkSession, landing_dir: str, schema_path: str) -> dict:
-    """Scan files landed since the last scan (by file modification time, with a
-    small overlap), widen the tracked schema with any
-    new fields or kinds, save it, and return the document.
+def track_schema(
+    spark: SparkSession, landing_dir: str, schema_path: str, checkpoint: str, max_files_per_trigger: int = 10_000
+) -> dict:
+    """Widen the tracked schema with new fields or kinds in files not scanned
+    before, whatever their dates, save it, and return the document.
 
-    Only the per-field summary (one row per field path) reaches the driver.
+    Only the per-field summary (one row per field path) reaches the driver.  A
+    repeated scan changes nothing, so ``checkpoint`` may be lost.
     """
-    doc = load_tracked(spark, schema_path)
-    since = doc.get("scanned_through")
-    newest = since
-    modified_after = None
-    if since:
-        t = dt.datetime.fromisoformat(since) - SCHEMA_SCAN_OVERLAP
-        modified_after = t.astimezone(dt.timezone(dt.timedelta(0))).strftime("%Y-%m-%dT%H:%M:%S")
-    fs, p, _ = _hadoop(spark, landing_dir)
-    if fs.exists(p):
-        for row in field_summary(landed_lines(spark, landing_dir, modified_after)).collect():
+
+    def widen(lines: DataFrame, _: int) -> None:
+        doc = load_tracked(spark, schema_path)
+        for row in field_summary(lines).collect():
             known = doc["fields"].setdefault(row.field, {"kinds": [], "types": [], "first_file": None, "first_seen": None})
             known["kinds"] = sorted(set(known["kinds"]) | {k for k in row.kinds if k})
             known["types"] = sorted(set(known["types"]) | {t for t in row.types if t})
             seen = row.first.file_modified_at.replace(tzinfo=dt.timezone.utc).isoformat()
             if known["first_seen"] is None or (seen, row.first.file_path) < (known["first_seen"], known["first_file"]):
                 known["first_seen"], known["first_file"] = seen, row.first.file_path
-            last = row.last.replace(tzinfo=dt.timezone.utc).isoformat()
-            newest = last if newest is None or last > newest else newest
-    doc["scanned_through"] = newest
-    save_tracked(spark, schema_path, doc)
-    return doc
+        save_tracked(spark, schema_path, doc)
+
+    lines = landed_lines(spark, landing_dir, max_files_per_trigger)
+    lines.writeStream.foreachBatch(widen).option("checkpointLocation", checkpoint).trigger(availableNow=True).start().awaitTermination()
+    return load_tracked(spark, schema_path)
 
 
 def tracked_schema(doc: dict, exclude: tuple[str, ...] = ()) -> T.StructType:
@@ -155,21 +154,16 @@ def extra_fields(doc: dict, exclude: tuple[str, ...] = ()) -> T.StructType:
 
 # --- the stream -------------------------------------------------------------
 
-#: Files are ingested however old they are: copies keep their dates, and devices
-#: upload late.  Spark would pass over those a week older than the newest.
-ANY_AGE = "36500d"
-
-
-def bronze_rows(lines: DataFrame, extra: T.StructType | None = None) -> DataFrame:
+def bronze_rows(lines: DataFrame, carry_extra: bool = False, exclude_fields: tuple[str, ...] = ()) -> DataFrame:
     """Bronze rows of landing lines (columns ``line`` and ``source_file``).
 
     Blank lines yield nothing; ``from_json`` in strict mode returns NULL for
     anything that is not one JSON object, so such lines give NULL ping fields.
+    With ``carry_extra``, ``fields`` holds all others as sent, by name: a field may
+    change its type from file to file without making earlier rows unreadable.
     """
-    schema = PING_FIELDS if extra is None else T.StructType(PING_FIELDS.fields + extra.fields)
-    parsed = F.from_json(F.col("line"), schema, JSON_OPTIONS)
     kept = lines.filter(~F.col("line").rlike(r"^\s*$"))
-    p = kept.select("*", parsed.alias("_p"))
+    p = kept.select("*", F.from_json(F.col("line"), PING_FIELDS, JSON_OPTIONS).alias("_p"))
     cols = [
         F.col("_p.truck_id").alias("truck_id"),
         coordinate(F.col("_p.latitude")).alias("latitude"),
@@ -178,37 +172,24 @@ def bronze_rows(lines: DataFrame, extra: T.StructType | None = None) -> DataFram
         F.current_timestamp().alias("ingestion_ts"),
         F.col("source_file"),
     ]
-    if extra is not None:
-        cols += [F.col(f"_p.{f.name}").alias(f.name) for f in extra.fields]
+    if carry_extra:
+        sent = F.from_json(F.col("line"), T.MapType(T.StringType(), T.StringType()), JSON_OPTIONS)
+        left_out = [*PING_FIELDS.names, *exclude_fields]
+        cols.append(F.map_filter(sent, lambda name, _: ~name.isin(left_out)).alias("fields"))
     return p.select(*cols)
 
 
-def bronze_stream(spark: SparkSession, landing_dir: str, extra: T.StructType | None = None,
-                  max_files_per_trigger: int = 1000) -> DataFrame:
-    lines = (
-        spark.readStream.format("text")
-        .option("recursiveFileLookup", "true")
-        .option("pathGlobFilter", LANDING_GLOB)
-        .option("maxFileAge", ANY_AGE)
-        .option("maxFilesPerTrigger", max_files_per_trigger)
-        .load(landing_dir)
-        .select(F.col("value").alias("line"), F.col("_metadata.file_path").alias("source_file"))
-    )
-    return bronze_rows(lines, extra)
-
-
 def run_bronze(spark: SparkSession, env: Environment, carry_extra: bool = False,
                exclude_fields: tuple[str, ...] = (), max_files_per_trigger: int = 1000) -> dict:
     """Ingest every landed file not ingested before, then stop.
 
-    Returns the tracked schema document.  With ``carry_extra`` the tracked
-    fields beyond the ping fields (minus ``exclude_fields``) are stored too;
-    rows written before a field was first seen read NULL in it.
+    Returns the tracked schema document.  With ``carry_extra`` the fields beyond
+    the ping fields (minus ``exclude_fields``) are stored too.
     """
-    doc = track_schema(spark, env.landing, env.tracked_schema)
-    extra = extra_fields(doc, exclude_fields) if carry_extra else None
+    doc = track_schema(spark, env.landing, env.tracked_schema, env.checkpoint("landing_schema"))
+    lines = landed_lines(spark, env.landing, max_files_per_trigger).withColumnRenamed("file_path", "source_file")
     q = (
-        bronze_stream(spark, env.landing, extra, max_files_per_trigger)
+        bronze_rows(lines, carry_extra, exclude_fields)
         .writeStream.format("parquet")
         .option("checkpointLocation", env.checkpoint("bronze"))
         .option("path", env.bronze)
@@ -219,9 +200,25 @@ def run_bronze(spark: SparkSession, env: Environment, carry_extra: bool = False,
     return doc
 
 
-def read_bronze(spark: SparkSession, env: Environment) -> DataFrame:
-    """The Bronze table; columns added later read NULL in older rows."""
-    return spark.read.option("mergeSchema", "true").parquet(env.bronze)
+def read_bronze(spark: SparkSession, env: Environment, exclude_fields: tuple[str, ...] = ()) -> DataFrame:
+    """The Bronze table, with a column for each tracked field if it carries them.
+
+    A column has the narrowest type that holds all values seen so far; rows
+    without the field read NULL in it.
+    """
+    rows = spark.read.option("mergeSchema", "true").parquet(env.bronze)
+    if "fields" not in rows.columns:
+        return rows
+
+    def typed(field: T.StructField) -> Column:
+        sent = F.element_at("fields", F.lit(field.name))
+        if not isinstance(field.dataType, T.StringType):
+            holder = T.StructType([T.StructField("value", field.dataType)])
+            sent = F.from_json(F.concat(F.lit('{"value":'), sent, F.lit("}")), holder, JSON_OPTIONS)["value"]
+        return sent.alias(field.name)
+
+    extra = extra_fields(load_tracked(spark, env.tracked_schema), exclude_fields)
+    return rows.select(*BRONZE_COLUMNS, *[typed(f) for f in extra.fields])
 
 
 # --- malformed-line quarantine ----------------------------------------------
@@ -254,16 +251,7 @@ def run_landing_quarantine(spark: SparkSession, env: Environment, table: str,
     """Append the landed lines that are not one JSON object (blank, not_json,
     not_object) with file, line number and text; runs beside Bronze, which
     ingests every other line."""
-    files = (
-        spark.readStream.format("text")
-        .option("wholetext", "true")
-        .option("recursiveFileLookup", "true")
-        .option("pathGlobFilter", LANDING_GLOB)
-        .option("maxFileAge", ANY_AGE)
-        .option("maxFilesPerTrigger", max_files_per_trigger)
-        .load(env.landing)
-        .select("value", F.col("_metadata.file_path").alias("file_path"))
-    )
+    files = landed_lines(spark, env.landing, max_files_per_trigger, wholetext="true").withColumnRenamed("line", "value")
     q = (
         malformed_rows(numbered_lines(files))
         .writeStream.format("parquet")
