@@ -27,11 +27,15 @@ INLINE = frozenset("a abbr b bdi bdo big cite code del dfn em font i img ins kbd
 #: Elements that may surround several blocks.
 OUTER = frozenset("article aside body div footer form header main nav section ul ol dl table".split())
 BOILERPLATE = frozenset("aside footer form nav".split())
-#: Words in a class, id or role of an element that is not the article.
-MARKS = frozenset(
-    "ad ads advert advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies footer form "
-    "header masthead menu modal nav navbar navigation newsletter notice popup promo related search share sharing "
-    "sidebar signup social sponsor sponsored subscribe widget".split()
+#: Whole names in a class, id or role of an element that is not the article: ``sidebar``,
+#: ``site-footer`` or ``comment-list``, but not ``has-sidebar`` or ``entry-header``.
+MARKS = re.compile(
+    r"(?:(?:site|global|top|bottom|left|right|primary|secondary|main|page|post|entry|article|blog|google)[-_])?"
+    r"(?:ads?|adverts?|advertisement|banner|breadcrumbs?|comments?|consent|cookies?|footer|form|menu|modal|nav|navbar|"
+    r"navigation|newsletter|notice|popup|promo|related|search|shar(?:e|ing)|sidebar|signup|social|sponsor(?:ed)?|subscribe|widget)"
+    r"(?:[-_](?:area|articles|banner|bar|block|box|buttons?|consent|container|content|form|icons|inner|items?|links?|list|menu|"
+    r"modal|nav|news|notice|popup|posts|section|slot|stories|thread|unit|widgets?|wrap|wrapper))*[-_]?[0-9]*"
+    r"|(?:(?:site|global|top)[-_])?(?P<head>header|masthead)(?:[-_](?:area|bar|container|inner|wrap|wrapper))?"
 )
 
 
@@ -45,10 +49,68 @@ class Block(NamedTuple):
     marked: bool
 
 
+class Element(NamedTuple):
+    """An outer element: its name, the place of the one around it, and what it says of itself."""
+
+    name: str
+    parent: int
+    article: bool
+    marked: bool
+
+
+def is_marked(name: str, attributes: str, article: bool) -> bool:
+    """Whether an element names itself as something else than the article.
+
+    The class of a ``body`` tells of the whole page, and a header inside the
+    article holds its headline.
+    """
+    if name in BOILERPLATE or (name == "header" and not article):
+        return True
+    named = [MARKS.fullmatch(w) for x in NAMES.findall(attributes) for w in "".join(x).lower().split()]
+    return name != "body" and any(m and not (article and m["head"]) for m in named)
+
+
+def marked_elements(elements: list[Element], words: list[int]) -> list[bool]:
+    """Which elements are, or stand in, something else than the article.
+
+    ``words`` counts the words right inside each element.  Wrappers of the page do
+    not pass their mark on: a form with most of its words, whatever holds the
+    ``main`` element, and, where no article stands free of marks, whatever holds
+    the largest one, unless more text than it has stands free.
+    """
+    total, holds = words[:], [False] * len(elements)
+    for i in range(len(elements) - 1, -1, -1):
+        e = elements[i]
+        if e.parent >= 0:
+            total[e.parent] += total[i]
+            holds[e.parent] |= holds[i] or (e.name == "main" and not e.marked)
+    page = sum(words)
+
+    def passed_on() -> list[bool]:
+        marked: list[bool] = []
+        for e, wrapper in zip(elements, holds):
+            marked.append((e.marked and not wrapper) or (e.parent >= 0 and marked[e.parent]))
+        return marked
+
+    holds = [h or (e.name == "form" and 2 * n > page) for e, h, n in zip(elements, holds, total)]
+    marked = passed_on()
+    articles = [i for i, e in enumerate(elements) if e.name == "article" and not e.marked and total[i]]
+    if articles and all(marked[i] for i in articles):
+        largest = max(articles, key=total.__getitem__)
+        if total[largest] >= sum(n for n, m in zip(words, marked) if not m):
+            at = elements[largest].parent
+            while at >= 0:
+                holds[at] = True
+                at = elements[at].parent
+            marked = passed_on()
+    return marked
+
+
 def text_blocks(page: str) -> list[Block]:
     """The page's text in page order, cut wherever a block-level element starts or ends."""
-    blocks: list[Block] = []
-    open_: list[tuple[str, bool, bool]] = []  # outer elements: name, in the article, marked as something else
+    found: list[tuple[str, int, int, int]] = []  # text, words, linked words, outer element
+    elements = [Element("", -1, False, False)]
+    open_ = [0]
     parts: list[str] = []
     linked: list[str] = []
     in_link, end = False, 0
@@ -56,9 +118,7 @@ def text_blocks(page: str) -> list[Block]:
     def close() -> None:
         text = " ".join(html.unescape("".join(parts)).split())
         if text:
-            _, article, marked = open_[-1] if open_ else ("", False, False)
-            links = len(html.unescape(" ".join(linked)).split())
-            blocks.append(Block(text, len(text.split()), links, article, marked))
+            found.append((text, len(text.split()), len(html.unescape(" ".join(linked)).split()), open_[-1]))
         parts.clear()
         linked.clear()
 
@@ -77,17 +137,20 @@ def text_blocks(page: str) -> list[Block]:
             close()
             if name in OUTER:
                 if m[2]:
-                    at = next((i for i in range(len(open_) - 1, -1, -1) if open_[i][0] == name), None)
+                    at = next((i for i in range(len(open_) - 1, 0, -1) if elements[open_[i]].name == name), None)
                     if at is not None:
                         del open_[at:]
                 else:
-                    _, article, marked = open_[-1] if open_ else ("", False, False)
-                    named = {w for x in NAMES.findall(m[4]) for w in re.split(r"[^a-z]+", "".join(x).lower())}
-                    marked = marked or name in BOILERPLATE or bool(named & MARKS) or (name == "header" and not article)
-                    open_.append((name, article or name in ("article", "main"), marked))
+                    article = elements[open_[-1]].article
+                    elements.append(Element(name, open_[-1], article or name in ("article", "main"), is_marked(name, m[4], article)))
+                    open_.append(len(elements) - 1)
     parts.append(page[end:])
     close()
-    return blocks
+    words = [0] * len(elements)
+    for _, n, _, at in found:
+        words[at] += n
+    marked = marked_elements(elements, words)
+    return [Block(text, n, links, elements[at].article, marked[at]) for text, n, links, at in found]
 
 
 FEATURES = ("marked", "article", "words", "link density", "words before", "density before", "words after", "density after")
@@ -118,6 +181,12 @@ LABELLED_PAGES = [
      f"<p><a href=/z>{_LONG}</a></p>", "10111" "0"),
     ("<div>Gazette</div><article><h1>Notes</h1><p>One.</p><p>Two.</p><p><a href=/q>Three</a></p><p>Four.</p></article>"
      "<div>Print</div><div>Top</div><p>Our town.</p>", "0" "11111" "000"),
+    (f"<body class='right-sidebar search'><form id=aspnetForm><div class=site-header>Gazette</div><article><header class=entry-header><h1>Bridge</h1>"
+     f"</header><p>{_LONG}</p><p>Yes.</p></article><div class=right-sidebar><p>{_LONG}</p></div></form></body>", "0" "111" "0"),
+    (f"<div class=sidebar><nav>{_MENU}</nav><main><div class=header><h1>Bridge</h1></div><p>{_LONG}</p><div class=related-posts>More</div></main></div>",
+     "000" "11" "0"),
+    (f"<div class=has-sidebar><h1>New bridge</h1><p>{_LONG}</p><p>{_LONG}</p></div><div class=comment-list><p>{_LONG}</p><p>{_LONG}</p>"
+     f"<p>{_LONG}</p></div><div class=sidebar><p>{_LONG}</p><p>{_LONG}</p></div>", "111" "000" "00"),
 ]
 
 

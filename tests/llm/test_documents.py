@@ -273,6 +273,18 @@ def test_main_text():
             f"<div id=comments><p>{long}</p></div></article><footer>End</footer>")
     assert html_text.main_text(page).split("\n\n") == ["Rain & hills", " ".join(f"{long} More".split()), "Ok."]
     assert html_text.main_text(f"<div>{menu}</div><p>{long}</p><p>{long}</p>").count("Rain fell") == 6
+    article = f"<article class='post comments-open'><header class='entry-header'><h1>Rain</h1></header><p>{long}</p></article>"
+    other = f"<div class='comment-list'><article><p>{long}</p></article></div>"
+    wrapped = [
+        f"<form id='aspnetForm' method=post><div>{menu}</div>{article}</form>", f"<body class='right-sidebar form'>{article}</body>",
+        f"<div class='search'>{article}{other}</div>", f"<form><main>{article}</main></form>", f"<div class=has-sidebar>{article}</div>{other}",
+        f"<main><div class=sidebar>{article}</div></main>", f"<article><div class=header><h1>Rain</h1></div><p>{long}</p></article>{other}",
+    ]
+    assert [html_text.main_text(x) for x in wrapped] == [f"Rain\n\n{long.strip()}"] * len(wrapped)
+    post = f"<div><p>{long}</p><p>{long}</p></div>"
+    assert html_text.main_text(post + other).count("Rain fell") == html_text.main_text(f"<form>{post}</form>").count("Rain fell") == 6
+    bare = f"<div class=with-sidebar><h1>Rain on the hills</h1><p>{long}</p></div><div id=comments><p>{long}</p><p>{long}</p></div>"
+    assert html_text.main_text(bare) == f"Rain on the hills\n\n{long.strip()}"
     assert [html_text.main_text(x) for x in (None, "", "<", "<!-- open", "</p></div>")][:2] == ["", ""]
 
 
