@@ -14,11 +14,11 @@ PHRASES = {"mit license": "mit", "apache license": "apache", "general public lic
 #: A word: ASCII letters and digits, and everything beyond ASCII.
 WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
-#: Label, keyword that any text with the licence holds, and how it is named.
-#: All in lower case; white space in texts counts as one blank.
+#: Label, keyword that stands in every match, and how the licence is named.
+#: All in lower case; white space in texts counts as one blank, and for keywords so does a hyphen.
 LICENSES = [
     ("mit", "licen", r"\bmit(?: |/x11 |-)licen[cs]e"),
-    ("mit-0", "mit-0", r"\bmit[- ](?:0|zero|no attribution)(?: licen[cs]e)?"),
+    ("mit-0", "mit ", r"\bmit[- ](?:0|zero|no attribution)(?: licen[cs]e)?"),
     ("x11", "x11", r"x11 licen[cs]e"),
     ("isc", "isc", r"isc licen[cs]e"),
     ("0bsd", "bsd", r"(?:zero[- ]clause bsd|0bsd|bsd zero clause)(?: licen[cs]e)?"),
@@ -74,6 +74,10 @@ CC_TERMS = {
 }
 CC_VERSIONS = ("1.0", "2.0", "2.5", "3.0", "4.0")
 
+#: One of these words, or this pattern, stands in every text that a rule matches, however its lines are broken.
+HINTS = ("licen", "spdx", "bsd", "apache", "gpl", "wtfpl", "domain", "cc0", "commons", "reserved")
+SPACED_HINTS = r"cc[-\s]+by|mit[-\s]+(?:0|zero|no\s)"
+
 #: How a name may stand in a text, surest first, with the weight it gives the label.
 FORMS = [
     (4, 1.0, r"spdx-license-identifier: ?{id}\b"),
@@ -128,7 +132,8 @@ def detections(text: Column) -> Column:
     surer rule, or inside a longer one of the same priority, is dropped.
     """
     rules = F.array(*[F.struct(*[F.lit(v).alias(k) for k, v in r._asdict().items()]) for r in signature_rules()])
-    likely = F.filter(rules, lambda r: F.contains(text, r["keyword"]))
+    loose = F.array(F.translate(text, "-", " "))
+    likely = F.flatten(F.transform(loose, lambda t: F.filter(rules, lambda r: F.contains(t, r["keyword"]))))
     spans = F.flatten(F.transform(likely, lambda r: _spans(text, r)))
 
     def covered(s: Column, t: Column) -> Column:
@@ -158,7 +163,7 @@ def scan_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     text = F.coalesce(F.col("text"), F.lit(""))
     words = F.regexp_extract_all(text, F.lit(WORD), F.lit(0))
     # Nearly all texts name no licence: what follows is computed for the others.
-    named = reduce(Column.__or__, [F.contains("low", F.lit(k)) for k in sorted({"licen", *(r.keyword for r in signature_rules())})])
+    named = reduce(Column.__or__, [F.contains("low", F.lit(k)) for k in HINTS]) | F.rlike("low", F.lit(SPACED_HINTS))
     upper, lower = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.lower(F.col(text_col)).alias("low"))
     rows = rows.select(

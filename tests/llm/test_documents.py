@@ -11,6 +11,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 import tiktoken
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from fleetlake.llm import (
@@ -264,6 +265,49 @@ def test_licenses(spark):
     assert len(licenses.signature_rules()) > 200
 
 
+def spellings(parsed) -> list[str]:
+    """Every text that a parsed pattern of literals, sets, branches and optional parts matches."""
+    found = [""]
+    for kind, value in parsed:
+        name = str(kind)
+        if name == "LITERAL":
+            more = [chr(value)]
+        elif name == "IN":
+            more = [chr(c) for _, c in value]
+        elif name == "BRANCH":
+            more = [x for part in value[1] for x in spellings(part)]
+        elif name == "SUBPATTERN":
+            more = spellings(value[3])
+        elif name == "MAX_REPEAT":
+            assert value[:2] == (0, 1)
+            more = ["", *spellings(value[2])]
+        else:
+            assert name == "AT"
+            more = [""]
+        found = [a + b for a in found for b in more]
+    return found
+
+
+def test_every_licence_name_is_found_in_all_spellings(spark):
+    rules = licenses.signature_rules()
+    names = {x for r in rules if r.priority in (1, 4) for x in spellings(re._parser.parse(r.pattern))}
+    names |= {f"released under the {x}" for x in sorted(names)[::20]}
+    texts = sorted(names | {x.replace(" ", "\n").upper() for x in names})
+    compiled = [(r, re.compile(r.pattern)) for r in rules]
+
+    def expected(text: str) -> str:
+        plain = " ".join(text.lower().split())
+        spans = [(*m.span(), r.priority, r.label) for r, pattern in compiled for m in pattern.finditer(plain)]
+        return ",".join(sorted({
+            s[3] for s in spans
+            if not any(t[0] <= s[0] and t[1] >= s[1] and (t[2], t[1] - t[0]) > (s[2], s[1] - s[0]) for t in spans)
+        }))
+
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(8)
+    found = licenses.scan_licenses(docs).select("doc_id", F.array_join(F.array_sort(F.array_distinct("statements.label")), ",")).collect()
+    assert {texts[i]: labels for i, labels in found} == {x: expected(x) for x in texts}
+
+
 def test_main_text():
     # Held-out layouts, made up for the test.
     long = "Rain fell on the hills all night and by morning the stream had covered the path to the school. " * 3
