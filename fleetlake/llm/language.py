@@ -84,14 +84,18 @@ def identify_language(
     The counts behind them come from grouped aggregations over all documents.
 
     ``und`` stands for text in none of the known languages and for text without
-    three letters; only such documents are not ``accepted``.  Null declared
-    languages and addresses say nothing.  Repeated rows come back as often as they
+    three letters; only such documents are not ``accepted``.  The known languages
+    are those that some row declares.  Where no row declares any, texts can't be
+    judged: all with three letters are ``und`` with confidence 0, and accepted.
+    Null, blank and ``und`` as declared language and null addresses say nothing.  Repeated rows come back as often as they
     stand in ``docs``; an empty table gives an empty result.  ``text_hash`` tells
     apart rows that share an id.
     """
     declared = F.lower(F.trim(declared))
+    declared = F.when(~declared.isin("", UNKNOWN), declared)
     languages, table = fit_trigrams(labelled_sample(docs, id_col, text_col, declared, per_language))
     n = len(languages)
+    judged = n > 1
 
     @F.pandas_udf("array<double>")
     def evidence(texts: pd.Series) -> pd.Series:
@@ -146,15 +150,18 @@ def identify_language(
         .select(
             F.col("id").alias(id_col),
             language.alias("language"),
-            F.coalesce(share, F.lit(0.0)).alias("confidence"),
-            (language != UNKNOWN).alias("accepted"),
+            F.coalesce(share, F.lit(0.0)).alias("confidence") if judged else F.lit(0.0).alias("confidence"),
+            (language != UNKNOWN if judged else F.col("text").isNotNull()).alias("accepted"),
             "text_hash",
         )
     )
 
 
 def keep_known_languages(docs: DataFrame, declared: Column, address: Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs``, all its columns, without the documents in no known language."""
+    """``docs``, all its columns, without the documents in no known language.
+
+    Where no row declares a language, only texts without three letters go.
+    """
     found = identify_language(docs, declared, address, id_col, text_col).where("not accepted")
     gone = found.select(F.col(id_col).alias("_gone_id"), F.col("text_hash").alias("_gone_text")).distinct()
     same = docs[id_col].eqNullSafe(gone["_gone_id"]) & (F.xxhash64(docs[text_col]) == gone["_gone_text"])

@@ -231,6 +231,15 @@ def test_language_on_held_out_texts(spark):
     assert language.keep_known_languages(docs, docs["lang"], docs["source"]).count() == len(rows) - 3
 
 
+@pytest.mark.parametrize("lang", [None, " ", "und"])
+def test_texts_stay_where_no_language_is_declared(spark, lang):
+    rows = [(i, prose(i, 40), lang, "a.example", *[None] * 3) for i in range(5)] + [(5, "42", lang, None, *[None] * 3)]
+    docs = spark.createDataFrame(rows, SCHEMA)
+    found = {r["doc_id"]: r for r in language.identify_language(docs, docs["lang"], docs["source"]).collect()}
+    assert [tuple(found[i])[1:4] for i in range(6)] == [("und", 0.0, True)] * 5 + [("und", 0.0, False)]
+    assert sorted(r["doc_id"] for r in language.keep_known_languages(docs, docs["lang"], docs["source"]).collect()) == [*range(5)]
+
+
 def test_declared_language_and_host(spark):
     pages = spark.createDataFrame([('<!doctype html><HTML class=x lang="de-AT">', "https://u@Www.example.DE:80/a")], "html string, url string")
     row = pages.select(language.markup_language(pages["html"]), language.address_host(pages["url"])).first()
