@@ -1,4 +1,4 @@
-"""Personal data in texts: fixed patterns, and labels learned from what they find."""
+"""Personal data in texts: fixed patterns, and labels and contexts learned from what they find."""
 
 from __future__ import annotations
 
@@ -24,6 +24,10 @@ PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 LABELLED = re.compile(
     r"""(?<![\w-])((?:[^\W\d][\w-]{0,30}\x20)?[^\W\d][\w-]{0,30})\x20?[:=#]\x20?["']?([A-Za-z0-9+_][\w.@+/-]{4,}\w)"""
 )
+#: A run of signs that an identifier may have, with a digit in it.
+NUMBERED = re.compile(r"(?<![\w.@+/-])[A-Za-z_.@+/-]*+[0-9][\w.@+/-]*+")
+#: How many characters around an identifier are searched for the words next to it.
+NEAR = 60
 
 Span = tuple[str, int, int]
 
@@ -66,32 +70,67 @@ def fixed_spans(text: str) -> list[Span]:
 
 
 def labelled(text: str, spans: list[Span]) -> list[dict]:
-    """Identifiers that follow a label, with the kind where a fixed pattern knows them."""
+    """What follows a label, with the kind where a fixed pattern knows it.
+
+    Without such a kind or two digits it may be any word: it has no ``instance``, so
+    that nothing is learned from it, and counts only if its label is trusted.
+    """
     if not any(c in text for c in ":=#"):
         return []
     rows = []
     for m in LABELLED.finditer(text):
         start, end = m.span(2)
         kind = next((k for k, a, b in spans if a < end and start < b), None)
-        if kind or sum(map(str.isdigit, m[2])) >= 2:
-            label = m[1].lower()
-            for name in {label, label.rpartition(" ")[2]}:
-                rows.append({"label": name, "instance": m[2].lower(), "kind": kind, "start": start, "end": end})
+        label = m[1].lower()
+        instance = m[2].lower() if kind or sum(map(str.isdigit, m[2])) >= 2 else None
+        rows.append({"labels": list({label, label.rpartition(" ")[2]}), "instance": instance, "kind": kind, "start": start, "end": end})
     return rows
 
 
+def contexts(text: str, start: int, end: int) -> list[str]:
+    """The two and three words before a place and the two after it, with ``_`` for the place.
+
+    Signs and numbers that stand alone are no words.
+    """
+    before, after = text[max(0, start - NEAR) : start].lower().split(), text[end : end + NEAR].lower().split()
+    if start > NEAR:
+        del before[:1]
+    if end + NEAR < len(text):
+        del after[-1:]
+    before, after = ([w for w in words if any(map(str.isalpha, w))] for words in (before, after))
+    found = [" ".join([*before[-n:], "_"]) for n in (2, 3) if len(before) >= n]
+    return found + [" ".join(["_", *after[:2]])] if len(after) >= 2 else found
+
+
+def in_context(text: str, spans: list[Span]) -> list[dict]:
+    """Known personal data and other identifiers with two digits, each with the words around it."""
+    places = [(start, end, kind) for kind, start, end in spans]
+    at, reach = 0, 0
+    for m in NUMBERED.finditer(text):
+        word = m[0].rstrip(".@+/-")
+        end = m.start() + len(word)
+        start = end - len(word.lstrip(".@/-"))
+        while at < len(spans) and spans[at][1] < end:
+            reach = max(reach, spans[at][2])
+            at += 1
+        if start >= reach and end - start >= 6 and sum(map(str.isdigit, word)) >= 2:
+            places.append((start, end, None))
+    rows = [{"labels": contexts(text, a, b), "instance": text[a:b].lower(), "kind": kind, "start": a, "end": b} for a, b, kind in places]
+    return [row for row in rows if row["labels"]]
+
+
 def learned_labels(
     mentions: DataFrame, seeds: dict[str, str], rounds: int = 4, least: float = 0.7, support: int = 3
 ) -> DataFrame:
-    """``label`` and ``kind`` of the labels that reliably announce personal data.
+    """``label`` and ``kind`` of the labels and contexts that reliably announce personal data.
 
-    ``mentions`` (label, instance, kind or null) form a graph.  Known instances
+    ``mentions`` (label, instance or null, kind or null) form a graph.  Known instances
     vouch for the labels that announce them, and trusted labels for their other
     instances, in turn.  A label's score is the mean over its distinct instances,
     with one unknown instance added for doubt; one below ``support`` instances needs to be a seed.
     """
     spark = mentions.sparkSession
-    edges = cut_lineage(mentions.groupBy("label", "instance").agg(F.max("kind").alias("kind")))
+    edges = cut_lineage(mentions.where("instance is not null").groupBy("label", "instance").agg(F.max("kind").alias("kind")))
     sizes = edges.groupBy("label").agg(F.count("*").alias("size"))
     given = spark.createDataFrame(list(seeds.items()) or [("", "")], "label string, kind string")
     trusted = given.withColumn("score", F.lit(1.0))
@@ -114,26 +153,28 @@ def find_personal_data(
 
     ``base`` holds what the fixed patterns find in the whole text.  Those finds
     seed a search for labels such as ``passport no:`` that announce personal data
-    again and again; identifiers after a label so learned are in ``learned`` unless
-    a base span covers part of them.  Places count code points, ends excluded.
+    again and again, and for words around it that do, as in ``my number is``.  What
+    follows a label so learned, and identifiers with two digits among such words,
+    are in ``learned`` unless a base span covers part of them.  Places count code points, ends excluded.
     Null and empty texts have no spans; repeated rows come back as often as they
     stand in ``docs``; an empty table gives an empty result.  ``text_hash`` tells
     apart rows that share an id.
     """
     span = "struct<kind:string,start:long,end:long>"
-    mention = "struct<label:string,instance:string,kind:string,start:long,end:long>"
+    mention = "struct<labels:array<string>,instance:string,kind:string,start:long,end:long>"
 
     @F.pandas_udf(f"base array<{span}>, mentions array<{mention}>")
     def spans(texts: pd.Series) -> pd.DataFrame:
         rows = []
         for text in texts:
             base = fixed_spans(text or "")
-            rows.append(([dict(zip(("kind", "start", "end"), s)) for s in base], labelled(text or "", base)))
+            rows.append(([dict(zip(("kind", "start", "end"), s)) for s in base], labelled(text or "", base) + in_context(text or "", base)))
         return pd.DataFrame(rows, columns=["base", "mentions"])
 
     found = docs.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text_hash"), spans(F.col(text_col)).alias("s"))
     found = cut_lineage(found.select("id", "text_hash", "s.*").withColumn("row", F.monotonically_increasing_id()))
-    mentions = found.select("row", F.explode("mentions").alias("m")).select("row", "m.*")
+    mentions = found.select("row", F.explode("mentions").alias("m"))
+    mentions = mentions.select("row", F.explode("m.labels").alias("label"), "m.instance", "m.kind", "m.start", "m.end")
     labels = learned_labels(mentions, seeds)
     more = (
         mentions.where("kind is null").drop("kind").join(labels, "label")

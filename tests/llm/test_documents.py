@@ -262,6 +262,17 @@ def test_personal_data(spark):
     assert masked[0].endswith('[CARD] [PHONE] token = "[SECRET]"') and masked[1] is None and masked[2] == ""
 
 
+def test_personal_data_in_learned_contexts(spark):
+    # All identifiers here are made up for the test.
+    texts = ["password = correcthorse", "Hello, my member number is M1X77Q.", "K2Y88R is how members reach me", "the room number was B1X77Q", "colour: turquoise"]
+    texts += [f"Hello, my member number is u{i}@a.example." for i in range(12)] + [f"u{i}@b.example is how members reach me" for i in range(12)]
+    docs = spark.createDataFrame([(i, t, *[None] * 5) for i, t in enumerate(texts)], SCHEMA)
+    masked = {r["doc_id"]: r["text"] for r in pii.mask_personal_data(docs).collect()}
+    assert [masked[i] for i in range(5)] == [
+        "password = [SECRET]", "Hello, my member number is [EMAIL].", "[EMAIL] is how members reach me", texts[3], texts[4],
+    ]
+
+
 def test_licenses(spark):
     texts = ["MIT License. The mit, LICENSE!", "Licensed under the Apache License, Version 2.0.", None, "", "SPDX-License-Identifier: GPL-3.0",
              "nothing", "GNU General  Public\nLicense, version 3", "é mit license"]
