@@ -35,6 +35,10 @@ LICENSES = [
     ("gpl-2.0", "gpl", r"\b(?:gnu )?gpl ?(?:version |v|-)?2(?:\.0)?\b"),
     ("gpl-3.0", "gpl", r"\b(?:gnu )?gpl ?(?:version |v|-)?3(?:\.0)?\b"),
     ("gpl", "general public", r"(?:gnu )?general public licen[cs]e"),
+    ("gpl", "gpl", r"\b(?:gnu )?gpl\b"),
+    ("lgpl", "general public", r"(?:gnu )?(?:lesser|library) general public licen[cs]e"),
+    ("lgpl", "lgpl", r"\b(?:gnu )?lgpl\b"),
+    ("agpl", "agpl", r"\b(?:gnu )?agpl\b"),
     ("lgpl-2.1", "lesser general", r"(?:gnu )?lesser general public licen[cs]e,? ?(?:version |v)2\.1"),
     ("lgpl-3.0", "lesser general", r"(?:gnu )?lesser general public licen[cs]e,? ?(?:version |v)3(?:\.0)?\b"),
     ("lgpl-2.1", "lgpl", r"lgpl ?(?:version |v|-)?2\.1"),
@@ -44,6 +48,8 @@ LICENSES = [
     ("fdl-1.3", "free documentation", r"(?:gnu )?free documentation licen[cs]e(?:,? ?(?:version |v)1\.3)?"),
     ("mpl-1.1", "mozilla", r"mozilla public licen[cs]e,? ?(?:version |v)?1\.1"),
     ("mpl-2.0", "mozilla", r"mozilla public licen[cs]e,? ?(?:version |v)?2\.0"),
+    ("mpl", "mozilla", r"mozilla public licen[cs]e"),
+    ("epl", "eclipse", r"eclipse public licen[cs]e"),
     ("epl-1.0", "eclipse", r"eclipse public licen[cs]e,? ?(?:-|version |v)?1\.0"),
     ("epl-2.0", "eclipse", r"eclipse public licen[cs]e,? ?(?:-|version |v)?2\.0"),
     ("cddl-1.0", "common development", r"common development and distribution licen[cs]e(?:,? ?(?:version |v)?1\.0)?"),
@@ -63,6 +69,28 @@ LICENSES = [
     ("cc0-1.0", "cc0", r"\b(?:creative commons )?cc0(?: 1\.0)?(?: universal)?\b"),
     ("proprietary", "all rights reserved", r"\ball rights reserved\b"),
 ]
+_GRANT = r"(?:all rights reserved\W{1,10})?permission is hereby granted, free of charge"
+_BSD = r"(?:all rights reserved\W{1,10})?redistribution and use in source and binary forms"
+#: Typical sentences of licences: label, keyword, pattern and priority.  The distances
+#: keep a match inside one licence; a surer or longer match hides those inside it.
+SENTENCES = [
+    ("mit", "permission is hereby granted", _GRANT + r"(?!,? to any person (?:or organi[sz]ation|obtaining a copy of the (?:font|unicode)))", 2),
+    ("mit-0", "permission is hereby granted", _GRANT + r".{0,500}?furnished to do so\. ", 2),
+    ("x11", "permission is hereby granted", _GRANT + r".{0,1300}?except as contained in this notice, the name", 2),
+    ("bsl-1.0", "permission is hereby granted", _GRANT + r",? to any person or organi[sz]ation obtaining a copy", 2),
+    ("ofl-1.1", "permission is hereby granted", _GRANT + r",? to any person obtaining a copy of the font", 2),
+    ("isc", "permission to use", r"permission to use, copy, modify,? and(?:/or)? distribute this software for any purpose with or without fee is hereby granted, provided", 2),
+    ("0bsd", "permission to use", r"permission to use, copy, modify,? and(?:/or)? distribute this software for any purpose with or without fee is hereby granted\.", 2),
+    ("bsd", "redistribution and use", _BSD, 2),
+    ("bsd-2-clause", "redistribution and use", _BSD + r".{0,700}?provided with the distribution\.\W{1,20}this software is provided", 2),
+    ("bsd-3-clause", "redistribution and use", _BSD + r".{0,900}?neither the names? of", 2),
+    ("bsd-4-clause", "redistribution and use", _BSD + r".{0,700}?all advertising materials mentioning.{0,400}?neither the names? of", 3),
+    ("apache-2.0", "you may not use this file", r"you may not use this file except in compliance with the licen[cs]e", 2),
+    ("apache-2.0", "each contributor hereby grants", r"subject to the terms and conditions of this licen[cs]e, each contributor hereby grants to you a perpetual", 2),
+    ("gpl", "take away your freedom", r"designed to take away your freedom to share and change", 2),
+    ("zlib", "in no event will the authors", r"in no event will the authors be held liable for any damages arising from the use of this software", 2),
+    ("unlicense", "unencumbered software", r"this is free and unencumbered software released into the public domain", 4),
+]
 #: Creative Commons terms by their short form; each has the versions below.
 CC_TERMS = {
     "by": "attribution",
@@ -75,7 +103,7 @@ CC_TERMS = {
 CC_VERSIONS = ("1.0", "2.0", "2.5", "3.0", "4.0")
 
 #: One of these words, or this pattern, stands in every text that a rule matches, however its lines are broken.
-HINTS = ("licen", "spdx", "bsd", "apache", "gpl", "wtfpl", "domain", "cc0", "commons", "reserved")
+HINTS = ("licen", "spdx", "bsd", "apache", "gpl", "wtfpl", "domain", "cc0", "commons", "reserved", "hereby", "redistribution", "freedom", "liable")
 SPACED_HINTS = r"cc[-\s]+by|mit[-\s]+(?:0|zero|no\s)"
 
 #: How a name may stand in a text, surest first, with the weight it gives the label.
@@ -95,7 +123,7 @@ class Rule(NamedTuple):
 
 
 def signature_rules() -> list[Rule]:
-    """Every licence in every form, Creative Commons with all its versions."""
+    """Every licence in every form, Creative Commons with all its versions, and the typical sentences."""
     names = list(LICENSES)
     for version in CC_VERSIONS:
         for short, terms in CC_TERMS.items():
@@ -106,7 +134,7 @@ def signature_rules() -> list[Rule]:
         Rule(label, "spdx" if "{id}" in form else keyword, form.format(name=name, id=label.replace(".", r"\.")), priority, weight)
         for priority, weight, form in FORMS
         for label, keyword, name in names
-    ]
+    ] + [Rule(label, keyword, pattern, priority, 0.9) for label, keyword, pattern, priority in SENTENCES]
 
 
 def _spans(text: Column, rule: Column) -> Column:

@@ -285,6 +285,24 @@ def test_licenses(spark):
     assert len(licenses.signature_rules()) > 200
 
 
+def test_licences_without_their_title(spark):
+    grant = ("Permission is hereby granted, free of charge, to any person obtaining a copy\nof this software and associated files, to deal in the "
+             "Software without restriction, and to permit persons to whom the Software is furnished to do so")
+    forms = ("Copyright 2001 A. All rights reserved.\n\nRedistribution and use in source and binary forms, with or without\nmodification, are permitted "
+             "provided that: 1. Source keeps this notice. 2. Binaries show it in the materials provided with the distribution.")
+    end = " THIS SOFTWARE IS PROVIDED AS IS"
+    labels = {
+        grant + ", subject to the following conditions:": "mit", grant + "." + end: "mit-0", forms + end: "bsd-2-clause",
+        forms + " 3. Neither the name of A" + end: "bsd-3-clause",
+        forms + " 3. All advertising materials mentioning features must say so. 4. Neither the name of A" + end: "bsd-4-clause",
+        "Redistribution and use in source and binary forms": "bsd", "It is under the GPL.": "gpl", "LGPL": "lgpl", "GPLv3": "gpl-3.0",
+        "This is free and unencumbered software released into the public domain.": "unlicense", "All rights reserved.": "proprietary",
+    }
+    docs = spark.createDataFrame(list(enumerate(labels)), "doc_id long, text string")
+    found = {r["doc_id"]: r["labels"] for r in licenses.scan_licenses(docs).collect()}
+    assert [found[i] for i in range(len(labels))] == list(labels.values())
+
+
 def spellings(parsed) -> list[str]:
     """Every text that a parsed pattern of literals, sets, branches and optional parts matches."""
     found = [""]
@@ -310,7 +328,7 @@ def spellings(parsed) -> list[str]:
 
 def test_every_licence_name_is_found_in_all_spellings(spark):
     rules = licenses.signature_rules()
-    names = {x for r in rules if r.priority in (1, 4) for x in spellings(re._parser.parse(r.pattern))}
+    names = {x for r in rules if r.priority in (1, 4) and r.weight != 0.9 for x in spellings(re._parser.parse(r.pattern))}
     names |= {f"released under the {x}" for x in sorted(names)[::20]}
     texts = sorted(names | {x.replace(" ", "\n").upper() for x in names})
     compiled = [(r, re.compile(r.pattern)) for r in rules]
