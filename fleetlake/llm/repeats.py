@@ -4,8 +4,11 @@ Suffixes that share ``length`` bytes lie side by side once sorted.  Sorting all
 corpus column by column would take as many rounds as its longest text has bytes, so
 the work is cut up first, without losing a match: every window of ``length`` bytes has
 an anchor, its least hashed piece, and equal windows have equal anchors in equal
-places.  Windows with the same anchor form short snippets, aligned at it; snippets
-that meet nowhere else are done, and the others are sorted column by column.
+places.  Windows with the same anchor form short snippets, aligned at it.  Snippets
+that meet nowhere else are done.  Equal snippets are found by their hashes: where an
+anchor has no other form, they are repeated as a whole and never sorted.  Different
+snippets of one anchor are sorted column by column, or compared by hashes of their
+windows where an anchor has very many.
 """
 
 from __future__ import annotations
