@@ -16,6 +16,7 @@ from fleetlake.llm.licenses import scan_licenses
 from fleetlake.llm.packing import pack_documents
 from fleetlake.llm.pii import KINDS, find_personal_data, in_order
 from fleetlake.llm.repeats import remove_repeats
+from fleetlake.llm.sharding import shard_documents
 from fleetlake.llm.simhash import near_duplicates
 
 
@@ -74,3 +75,12 @@ def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame
     """What is left of every document without strings of 200 bytes that stand elsewhere."""
     found = remove_repeats(spark.read.parquet(f"{tables_dir}/documents.parquet"))
     return found.withColumn("kept_sha256", F.sha2("kept", 256)).drop("kept")
+
+
+def sharded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's place in 40 shards of nearly equal size that keep equal texts together."""
+    found = shard_documents(spark.read.parquet(f"{tables_dir}/documents.parquet"), 40)
+    # How documents were dealt out, and where they would go with a shard more: only ids and shard count could say that.
+    return found.select(
+        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
+    )
