@@ -1,8 +1,10 @@
 """Bronze: ingest newly landed JSON-lines files into the raw ping table.
 
-Every non-blank line becomes one row (nothing is filtered; a line that is not a
+Every non-blank line becomes one row (nothing is filtered; a line that is not one
 JSON object gives a row of NULL ping fields), stamped with the micro-batch's
-processing time and the file it came from.  The landing schema is tracked in a
+processing time and the file it came from.  Each micro-batch becomes a folder of
+the table, whole or not at all, and no file is ever ingested twice, even if the
+stream has lost its checkpoint.  The landing schema is tracked in a
 small JSON document kept apart from the stream checkpoint and widened whenever
 files bring new fields; extra fields reach Bronze only when asked for.
 """
@@ -11,13 +13,15 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fleetlake.sources.landing import OBJECT, PING_FIELDS, coordinate, fields_to_schema, line_info
+from fleetlake.sources.landing import OBJECT, PING_FIELDS, fields_to_schema, landed_ping, line_info
 from fleetlake.streaming.layout import Environment
+from fleetlake.streaming.tables import first_number, known_before, publish_batch
 
 BRONZE_SCHEMA = T.StructType(
     [
@@ -98,41 +102,32 @@ def landed_lines(spark: SparkSession, landing_dir: str, max_files_per_trigger: i
 
 
 def field_summary(lines: DataFrame) -> DataFrame:
-    """One row per field path in the object lines: kinds, stored types, first file."""
-    info = lines.withColumn("info", line_info(F.col("line"))).filter(F.col("info.status") == F.lit(OBJECT))
-    f = info.select("file_path", "file_modified_at", F.explode("info.fields").alias("f"))
+    """One row per field path in the object lines (``landed``): kinds, stored types, first file."""
+    f = lines.select("source_file", "file_modified_at", F.explode("landed.fields").alias("f"))
     return f.groupBy(F.col("f.field").alias("field")).agg(
         F.collect_set("f.kind").alias("kinds"),
         F.collect_set("f.spark_type").alias("types"),
-        F.min(F.struct("file_modified_at", "file_path")).alias("first"),
+        F.min(F.struct("file_modified_at", "source_file")).alias("first"),
     )
 
 
-def track_schema(
-    spark: SparkSession, landing_dir: str, schema_path: str, checkpoint: str, max_files_per_trigger: int = 10_000
-) -> dict:
-    """Widen the tracked schema with new fields or kinds in files not scanned
-    before, whatever their dates, save it, and return the document.
+def widen_tracked(spark: SparkSession, schema_path: str, lines: DataFrame) -> None:
+    """Add the new fields and kinds of ``lines`` to the tracked schema, and save it if it changed.
 
-    Only the per-field summary (one row per field path) reaches the driver.  A
-    repeated scan changes nothing, so ``checkpoint`` may be lost.
+    Only the per-field summary (one row per field path) reaches the driver.
     """
-
-    def widen(lines: DataFrame, _: int) -> None:
-        doc = load_tracked(spark, schema_path)
-        for row in field_summary(lines).collect():
-            known = doc["fields"].setdefault(row.field, {"kinds": [], "types": [], "first_file": None, "first_seen": None})
-            known["kinds"] = sorted(set(known["kinds"]) | {k for k in row.kinds if k})
-            known["types"] = sorted(set(known["types"]) | {t for t in row.types if t})
-            seen = row.first.file_modified_at.replace(tzinfo=dt.timezone.utc).isoformat()
-            if known["first_seen"] is None or (seen, row.first.file_path) < (known["first_seen"], known["first_file"]):
-                known["first_seen"], known["first_file"] = seen, row.first.file_path
+    doc = load_tracked(spark, schema_path)
+    before = json.dumps(doc, sort_keys=True)
+    for row in field_summary(lines).collect():
+        known = doc["fields"].setdefault(row.field, {"kinds": [], "types": [], "first_file": None, "first_seen": None})
+        known["kinds"] = sorted(set(known["kinds"]) | {k for k in row.kinds if k})
+        known["types"] = sorted(set(known["types"]) | {t for t in row.types if t})
+        seen = row.first.file_modified_at.replace(tzinfo=dt.timezone.utc).isoformat()
+        if known["first_seen"] is None or (seen, row.first.source_file) < (known["first_seen"], known["first_file"]):
+            known["first_seen"], known["first_file"] = seen, row.first.source_file
+    if json.dumps(doc, sort_keys=True) != before:
         save_tracked(spark, schema_path, doc)
 
-    lines = landed_lines(spark, landing_dir, max_files_per_trigger)
-    lines.writeStream.foreachBatch(widen).option("checkpointLocation", checkpoint).trigger(availableNow=True).start().awaitTermination()
-    return load_tracked(spark, schema_path)
-
 
 def tracked_schema(doc: dict, exclude: tuple[str, ...] = ()) -> T.StructType:
     """Spark schema of the tracked fields, nested objects as structs."""
@@ -154,50 +149,65 @@ def extra_fields(doc: dict, exclude: tuple[str, ...] = ()) -> T.StructType:
 
 # --- the stream -------------------------------------------------------------
 
-def bronze_rows(lines: DataFrame, carry_extra: bool = False, exclude_fields: tuple[str, ...] = ()) -> DataFrame:
-    """Bronze rows of landing lines (columns ``line`` and ``source_file``).
+def landed_rows(lines: DataFrame) -> DataFrame:
+    """Non-blank landing lines with what they hold (``landed``)."""
+    return lines.filter(~F.col("line").rlike(r"^\s*$")).withColumn("landed", landed_ping(F.col("line")))
+
 
-    Blank lines yield nothing; ``from_json`` in strict mode returns NULL for
-    anything that is not one JSON object, so such lines give NULL ping fields.
-    With ``carry_extra``, ``fields`` holds all others as sent, by name: a field may
-    change its type from file to file without making earlier rows unreadable.
+def bronze_rows(landed: DataFrame, stamp: Column, carry_extra: bool = False, exclude_fields: tuple[str, ...] = ()) -> DataFrame:
+    """Bronze rows of read landing lines, with ``stamp`` as arrival time.
+
+    With ``carry_extra``, ``fields`` holds all other fields as sent, by name: a field
+    may change its type from file to file without making earlier rows unreadable.
     """
-    kept = lines.filter(~F.col("line").rlike(r"^\s*$"))
-    p = kept.select("*", F.from_json(F.col("line"), PING_FIELDS, JSON_OPTIONS).alias("_p"))
-    cols = [
-        F.col("_p.truck_id").alias("truck_id"),
-        coordinate(F.col("_p.latitude")).alias("latitude"),
-        coordinate(F.col("_p.longitude")).alias("longitude"),
-        F.col("_p.event_ts").alias("event_ts"),
-        F.current_timestamp().alias("ingestion_ts"),
-        F.col("source_file"),
-    ]
+    ping = [F.col(f"landed.{c}").alias(c) for c in PING_FIELDS.names]
+    cols = [*ping, stamp.alias("ingestion_ts"), F.col("source_file")]
     if carry_extra:
-        sent = F.from_json(F.col("line"), T.MapType(T.StringType(), T.StringType()), JSON_OPTIONS)
+        sent = F.from_json(F.when(F.col("landed.status") == F.lit(OBJECT), F.col("line")), T.MapType(T.StringType(), T.StringType()), JSON_OPTIONS)
         left_out = [*PING_FIELDS.names, *exclude_fields]
         cols.append(F.map_filter(sent, lambda name, _: ~name.isin(left_out)).alias("fields"))
-    return p.select(*cols)
+    return landed.select(*cols)
 
 
 def run_bronze(spark: SparkSession, env: Environment, carry_extra: bool = False,
-               exclude_fields: tuple[str, ...] = (), max_files_per_trigger: int = 1000) -> dict:
+               exclude_fields: tuple[str, ...] = (), max_files_per_trigger: int = 1000,
+               on_written: Callable[[int], None] | None = None) -> dict:
     """Ingest every landed file not ingested before, then stop.
 
     Returns the tracked schema document.  With ``carry_extra`` the fields beyond
     the ping fields (minus ``exclude_fields``) are stored too.
+
+    A run under a new checkpoint meets all landed files again and leaves out
+    those whose lines Bronze holds.  Only such a stream has to look them up: a
+    checkpoint that has seen every batch never brings a file twice.
+    ``on_written`` is called after a batch's writes and before its progress is
+    committed.
     """
-    doc = track_schema(spark, env.landing, env.tracked_schema, env.checkpoint("landing_schema"))
+    first = first_number(spark, env.checkpoint("bronze"), env.bronze)
+    held = known_before(spark, env.bronze, first, "source_file")
+
+    def ingest(lines: DataFrame, batch_id: int) -> None:
+        if held is not None:
+            lines = lines.join(held, "source_file", "left_anti")
+        landed = landed_rows(lines).persist()
+        try:
+            widen_tracked(spark, env.tracked_schema, landed)
+            stamp = F.lit(dt.datetime.now(dt.timezone.utc)).cast("timestamp")
+            publish_batch(bronze_rows(landed, stamp, carry_extra, exclude_fields), env.bronze, first + batch_id)
+        finally:
+            landed.unpersist()
+        if on_written is not None:
+            on_written(first + batch_id)
+
     lines = landed_lines(spark, env.landing, max_files_per_trigger).withColumnRenamed("file_path", "source_file")
-    q = (
-        bronze_rows(lines, carry_extra, exclude_fields)
-        .writeStream.format("parquet")
+    (
+        lines.writeStream.foreachBatch(ingest)
         .option("checkpointLocation", env.checkpoint("bronze"))
-        .option("path", env.bronze)
         .trigger(availableNow=True)
         .start()
+        .awaitTermination()
     )
-    q.awaitTermination()
-    return doc
+    return load_tracked(spark, env.tracked_schema)
 
 
 def read_bronze(spark: SparkSession, env: Environment, exclude_fields: tuple[str, ...] = ()) -> DataFrame:
@@ -206,7 +216,7 @@ def read_bronze(spark: SparkSession, env: Environment, exclude_fields: tuple[str
     A column has the narrowest type that holds all values seen so far; rows
     without the field read NULL in it.
     """
-    rows = spark.read.option("mergeSchema", "true").parquet(env.bronze)
+    rows = spark.read.option("mergeSchema", "true").option("recursiveFileLookup", "true").parquet(env.bronze)
     if "fields" not in rows.columns:
         return rows
 
@@ -250,17 +260,24 @@ def run_landing_quarantine(spark: SparkSession, env: Environment, table: str,
                            max_files_per_trigger: int = 1000) -> None:
     """Append the landed lines that are not one JSON object (blank, not_json,
     not_object) with file, line number and text; runs beside Bronze, which
-    ingests every other line."""
+    ingests every other line.  A new checkpoint adds nothing that is there."""
+    checkpoint = env.checkpoint("landing_quarantine")
+    first = first_number(spark, checkpoint, table)
+    held = known_before(spark, table, first, "file_path")
+
+    def append(files: DataFrame, batch_id: int) -> None:
+        if held is not None:
+            files = files.join(held, "file_path", "left_anti")
+        publish_batch(malformed_rows(numbered_lines(files)), table, first + batch_id)
+
     files = landed_lines(spark, env.landing, max_files_per_trigger, wholetext="true").withColumnRenamed("line", "value")
-    q = (
-        malformed_rows(numbered_lines(files))
-        .writeStream.format("parquet")
-        .option("checkpointLocation", env.checkpoint("landing_quarantine"))
-        .option("path", table)
+    (
+        files.writeStream.foreachBatch(append)
+        .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
+        .awaitTermination()
     )
-    q.awaitTermination()
 
 
 def tracked_fields(spark: SparkSession, env: Environment) -> DataFrame:

@@ -137,7 +137,7 @@ def run_silver(spark: SparkSession, env: Environment, bronze_path: str | None =
     ``bronze_path`` defaults to the environment's Bronze table.  ``on_written``
     is called after a batch's writes and before its progress is committed.
     """
-    reader = spark.readStream.schema(BRONZE_SCHEMA)
+    reader = spark.readStream.schema(BRONZE_SCHEMA).option("recursiveFileLookup", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     stream = reader.parquet(bronze_path or env.bronze).select(*BRONZE_COLUMNS)

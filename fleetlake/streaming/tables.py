@@ -17,6 +17,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from fleetlake.session import cut_lineage
+
 BATCH = "batch_id"
 ATTEMPT = "attempt"
 
@@ -32,8 +34,8 @@ def exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(p)
 
 
-def numbered_on(spark: SparkSession, checkpoint: str, table: str, write: Callable[[DataFrame, int], None]) -> Callable[[DataFrame, int], None]:
-    """``write`` for ``foreachBatch``, with batch numbers that go on after those in ``table``.
+def first_number(spark: SparkSession, checkpoint: str, table: str) -> int:
+    """The number in ``table`` of the first batch under ``checkpoint``.
 
     Spark counts batches from 0 again under a new checkpoint.  Such a stream starts
     behind every batch written before, so that it merges with all of them and hides
@@ -54,9 +56,45 @@ def numbered_on(spark: SparkSession, checkpoint: str, table: str, write: Callabl
     else:
         first = 1 + max(numbers(jvm.org.apache.hadoop.fs.Path(table), f"{BATCH}="), default=-1)
         fs.mkdirs(jvm.org.apache.hadoop.fs.Path(p, f"first_batch={first}"))
+    return first
+
+
+def numbered_on(spark: SparkSession, checkpoint: str, table: str, write: Callable[[DataFrame, int], None]) -> Callable[[DataFrame, int], None]:
+    """``write`` for ``foreachBatch``, with batch numbers that go on after those in ``table``."""
+    first = first_number(spark, checkpoint, table)
     return lambda batch, batch_id: write(batch, first + batch_id)
 
 
+def publish_batch(df: DataFrame, path: str, batch_id: int) -> None:
+    """Adds ``df`` to the table as the folder of batch ``batch_id``, whole or not at all.
+
+    The rows are written aside and renamed into place, so a stream that reads the
+    table never meets half a batch.  A batch that is there already, because its
+    stream crashed just after writing it, stays as it is.
+    """
+    fs, p, jvm = _fs(df.sparkSession, path)
+    place = jvm.org.apache.hadoop.fs.Path(p, f"{BATCH}={batch_id}")
+    if fs.exists(place):
+        return
+    aside = jvm.org.apache.hadoop.fs.Path(p, f"_aside-{batch_id}-{uuid.uuid4().hex}")
+    df.write.parquet(aside.toString())
+    if not fs.rename(aside, place):
+        raise OSError(f"could not move {aside} to {place}")
+
+
+def published(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """The rows of all published batches, and of files laid directly into the table."""
+    return spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(path)
+
+
+def known_before(spark: SparkSession, path: str, first: int, column: str) -> DataFrame | None:
+    """The values of ``column`` in batches before ``first``: what a stream without its old checkpoint can't know."""
+    fs, p, jvm = _fs(spark, path)
+    folders = [x.getPath() for x in fs.listStatus(p) if x.getPath().getName().startswith(f"{BATCH}=")] if fs.exists(p) else []
+    earlier = [x.toString() for x in folders if int(x.getName().split("=")[1]) < first]
+    return cut_lineage(spark.read.parquet(*earlier).select(column).distinct()) if earlier else None
+
+
 def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     """Write ``df`` as a new attempt of batch ``batch_id``."""
     attempt = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"

@@ -4,7 +4,9 @@ import json
 import os
 import time
 
-from fleetlake.streaming.bronze import read_bronze, run_bronze
+import pytest
+
+from fleetlake.streaming.bronze import read_bronze, run_bronze, run_landing_quarantine
 from fleetlake.streaming.layout import Environment
 
 
@@ -34,3 +36,56 @@ def test_fields_of_old_files_and_changing_types(spark, scratch_dir):
     assert (rows["B"]["speed"], rows["B"]["unit"].asDict()) == (60.5, {"fw": 'x "1"', "charge": 7})
     assert rows["C"]["speed"] != rows["C"]["speed"] and rows["C"]["unit"]["fw"] is None
     assert run_bronze(spark, env, carry_extra=True) == doc and read_bronze(spark, env).count() == 5
+
+
+class NewCheckpoints(Environment):
+    def checkpoint(self, stage: str) -> str:
+        return super().checkpoint(stage) + "-new"
+
+
+def test_lost_checkpoint_and_crash_lose_and_repeat_nothing(spark, scratch_dir):
+    env, again = Environment(scratch_dir), NewCheckpoints(scratch_dir)
+    table = scratch_dir + "/malformed"
+    same = [{"truck_id": "A"}, {"truck_id": "A"}, "no json"]
+
+    def held():
+        rows = read_bronze(spark, env).groupBy("source_file").count().collect()
+        bad = spark.read.option("recursiveFileLookup", "true").parquet(table).groupBy("file_path").count().collect()
+        return {os.path.basename(r[0]): r[1] for r in rows}, {os.path.basename(r[0]): r[1] for r in bad}
+
+    land(env, "a.json", same)
+    run_bronze(spark, env)
+    run_landing_quarantine(spark, env, table)
+    first = {r[0] for r in read_bronze(spark, env).select("ingestion_ts").distinct().collect()}
+    land(env, "b.json", same)
+
+    def crash(_: int) -> None:
+        raise RuntimeError("made up for the test: a crash after the write")
+
+    with pytest.raises(Exception, match="crash after the write"):
+        run_bronze(spark, again, on_written=crash)
+    for name in ("c.json", "d.json", None):
+        run_bronze(spark, again)
+        run_landing_quarantine(spark, again, table)
+        if name:
+            land(env, name, same)
+    files = ["a.json", "b.json", "c.json", "d.json"]
+    assert held() == (dict.fromkeys(files, 3), dict.fromkeys(files, 1))
+    times = read_bronze(spark, env).where("source_file like '%a.json'").select("ingestion_ts").distinct().collect()
+    assert {r[0] for r in times} == first
+
+
+def test_only_one_json_object_and_json_strings_count(spark, scratch_dir):
+    env = Environment(scratch_dir)
+    lines = {
+        '{"truck_id": "A", "latitude": "1.5", "longitude": NaN, "event_ts": "t"}': ("A", 1.5, "nan", "t"),
+        '{"truck_id": "A"} xx': (None,) * 4,
+        '{"truck_id": "A"}{"truck_id": "B"}': (None,) * 4,
+        '{"truck_id": 7, "latitude": Infinity, "longitude": "east", "event_ts": {"t": 1}}': (None,) * 4,
+        '{"truck_id": "\\u0041\\ud800", "latitude": true, "longitude": 1e2, "event_ts": ""}': ("A?", None, 100.0, ""),
+    }
+    for i, line in enumerate(lines):
+        land(env, f"{i}.json", [line, " "])
+    run_bronze(spark, env)
+    found = {int(os.path.basename(r[5])[0]): tuple("nan" if x != x else x for x in r[:4]) for r in read_bronze(spark, env).collect()}
+    assert found == dict(enumerate(lines.values()))
