@@ -30,6 +30,13 @@ def load_conflicts(loads: DataFrame, key: str = "truck_id") -> DataFrame:
     return distinct_rows.filter(F.col("versions") >= 2).join(copies, ["load_id", key])
 
 
+def rejected_load_rows(loads: DataFrame, key: str = "truck_id") -> DataFrame:
+    """The distinct rows of keys that carry two or more of them in one load, each with its ``copies``."""
+    rows = loads.groupBy(*loads.columns).agg(F.count(F.lit(1)).alias("copies"))
+    versions = F.count(F.lit(1)).over(Window.partitionBy("load_id", key))
+    return rows.withColumn("_versions", versions).filter("_versions >= 2").drop("_versions")
+
+
 def accepted_load_rows(loads: DataFrame, key: str = "truck_id") -> DataFrame:
     """The rows each load applies: exact repeats once, conflicting keys dropped."""
     d = loads.distinct()

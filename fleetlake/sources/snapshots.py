@@ -65,6 +65,11 @@ def read_latest(spark: SparkSession, table_path: str, before_batch: int | None =
     return spark.read.parquet(listing[-1][2])
 
 
+def latest_path(spark: SparkSession, table_path: str) -> str:
+    """Where the newest committed snapshot lies."""
+    return _listing(spark, table_path, True)[-1][2]
+
+
 def write_new_version(df: DataFrame, table_path: str, batch_id: int | None = None) -> int:
     """Write ``df`` as the next version, tagged with the writing batch if given;
     returns its number."""

@@ -2,7 +2,7 @@
 
 Each load overwrites the six attributes of trucks it names (NULLs included) and
 inserts new trucks; nothing is deleted.  Keys repeated with different rows in a
-load are rejected from it and written to a rejects table.  Loads already
+load are rejected from it, and those rows are written to a rejects table.  Loads already
 applied are skipped, and reapplying one would give the same table anyway.  The
 type-2 version history is kept beside it, appending only the versions each load
 starts.
@@ -14,13 +14,17 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fleetlake.operators.dimension import accepted_load_rows, apply_load, load_conflicts, same_attributes
+from fleetlake.operators.dimension import accepted_load_rows, apply_load, rejected_load_rows, same_attributes, upsert
 from fleetlake.sources import snapshots
-from fleetlake.sources.tables import TRUCK_ATTRIBUTES, TRUCK_COLUMNS
+from fleetlake.sources.tables import ROSTER_COLUMNS, TRUCK_ATTRIBUTES, TRUCK_COLUMNS
 from fleetlake.streaming.layout import Environment
-from fleetlake.streaming.tables import committed_attempts, exists, read_batches, write_batch
+from fleetlake.streaming.tables import committed_attempts, exists, read_batches, schema_of, write_batch
 
 APPLIED = "_applied_loads"
+REJECTS_SCHEMA = schema_of(
+    "load_id long, loaded_at timestamp, truck_id string, make string, model string, capacity_lbs int, "
+    "home_depot string, region string, driver string, copies long"
+)
 
 
 def init_dimension(spark: SparkSession, env: Environment, initial: DataFrame) -> None:
@@ -29,6 +33,16 @@ def init_dimension(spark: SparkSession, env: Environment, initial: DataFrame) ->
         snapshots.write_new_version(initial.select(*TRUCK_COLUMNS), env.dimension)
 
 
+def load_roster(spark: SparkSession, env: Environment, roster: DataFrame) -> bool:
+    """Upsert a full roster with one row per truck; returns whether it changed anything."""
+    current = read_dimension(spark, env)
+    merged = upsert(current, roster.select(*TRUCK_COLUMNS))
+    if merged.exceptAll(current).isEmpty():
+        return False
+    snapshots.write_new_version(merged, env.dimension)
+    return True
+
+
 def read_dimension(spark: SparkSession, env: Environment) -> DataFrame:
     return snapshots.read_latest(spark, env.dimension).select(*TRUCK_COLUMNS)
 
@@ -50,7 +64,7 @@ def apply_roster_loads(spark: SparkSession, env: Environment, loads: DataFrame)
     todo = sorted({r[0] for r in loads.select("load_id").distinct().collect()} - done)
     for load_id in todo:
         load = loads.filter(F.col("load_id") == F.lit(load_id))
-        write_batch(load_conflicts(load), env.dimension_rejects, load_id)
+        write_batch(rejected_load_rows(load.select(*ROSTER_COLUMNS)), env.dimension_rejects, load_id)
         snapshots.write_new_version(apply_load(read_dimension(spark, env), load), env.dimension)
         spark.createDataFrame([(load_id,)], "load_id long").write.mode("append").parquet(
             f"{env.dimension_rejects}/{APPLIED}"
@@ -58,6 +72,11 @@ def apply_roster_loads(spark: SparkSession, env: Environment, loads: DataFrame)
     return todo
 
 
+def read_rejects(spark: SparkSession, env: Environment) -> DataFrame:
+    """Every row that a roster load was refused, with how often it stood in the load (``copies``)."""
+    return read_batches(spark, env.dimension_rejects, REJECTS_SCHEMA).drop("batch_id")
+
+
 # --- version history ----------------------------------------------------------
 
 _HISTORY_SCHEMA = T.StructType(

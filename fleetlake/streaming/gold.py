@@ -22,8 +22,8 @@ from fleetlake.operators.merge import newer_wins
 from fleetlake.sources import snapshots
 from fleetlake.sources.tables import TRUCK_ATTRIBUTES
 from fleetlake.streaming.layout import Environment
-from fleetlake.streaming.silver import SILVER_SCHEMA
-from fleetlake.streaming.tables import numbered_on, write_batch
+from fleetlake.streaming.silver import SILVER_ROWS
+from fleetlake.streaming.tables import numbered_on, stream_table, write_batch
 
 GOLD_BASE_SCHEMA = T.StructType(
     [
@@ -41,6 +41,7 @@ GOLD_BASE_SCHEMA = T.StructType(
 )
 POSITION_UPDATED_AT = T.StructField("position_updated_at", T.TimestampType())
 GOLD_COLUMNS = (*GOLD_BASE_SCHEMA.names, POSITION_UPDATED_AT.name)
+GOLD_COUNTS = "batch_id long, silver_rows long, trucks_processed long, trucks_changed long"
 Clock = Callable[[], dt.datetime]
 
 
@@ -138,7 +139,7 @@ class GoldBatchWriter:
                 feed = changes_since(gold, batch)
                 write_batch(feed, self.env.gold_changes, batch_id)
                 counts = spark.createDataFrame(
-                    [(batch_id, latest.count(), changed)], "batch_id long, trucks_processed long, trucks_changed long"
+                    [(batch_id, batch.count(), latest.count(), changed)], GOLD_COUNTS
                 )
                 write_batch(counts, self.env.gold_batches, batch_id)
                 if changed:
@@ -166,7 +167,7 @@ def run_gold(spark: SparkSession, env: Environment, dimension: DataFrame | Calla
     dim = dimension() if callable(dimension) else dimension
     dim = dim.select("truck_id", *TRUCK_ATTRIBUTES).persist()
     try:
-        stream = spark.readStream.schema(SILVER_SCHEMA).parquet(silver_path or env.silver)
+        stream = stream_table(spark, env, "silver_pings", silver_path or env.silver, SILVER_ROWS)
         write = numbered_on(spark, env.checkpoint("gold"), env.gold_changes, GoldBatchWriter(env, dim, clock, on_written))
         q = (
             stream.writeStream.foreachBatch(write)

@@ -1,6 +1,7 @@
 """Where one environment keeps its landing files, tables, tracked schema and
 stream checkpoints.  Everything lives under one root, so environments (dev,
-test, prod) never share state."""
+test, prod) never share state.  An environment with a ``database`` also has its
+four tables there by name."""
 
 from __future__ import annotations
 
@@ -10,6 +11,7 @@ from dataclasses import dataclass
 @dataclass(frozen=True)
 class Environment:
     root: str
+    database: str | None = None
 
     def _p(self, *parts: str) -> str:
         return "/".join([self.root.rstrip("/"), *parts])
@@ -58,5 +60,9 @@ class Environment:
     def dimension_rejects(self) -> str:
         return self._p("tables", "truck_details_rejects")
 
+    @property
+    def run_log(self) -> str:
+        return self._p("tables", "stage_runs")
+
     def checkpoint(self, stage: str) -> str:
         return self._p("_checkpoints", stage)

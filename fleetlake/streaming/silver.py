@@ -26,7 +26,7 @@ from fleetlake.operators.merge import new_rows
 from fleetlake.operators.refine import PING_KEY, SILVER_COLUMNS, first_arrival, with_reject_reason
 from fleetlake.streaming.bronze import BRONZE_COLUMNS, BRONZE_SCHEMA
 from fleetlake.streaming.layout import Environment
-from fleetlake.streaming.tables import numbered_on, write_batch
+from fleetlake.streaming.tables import numbered_on, stream_table, write_batch
 
 PARTITION = "event_date"
 INSERTED_BY = "inserted_by_batch"
@@ -42,6 +42,9 @@ SILVER_SCHEMA = T.StructType(
         T.StructField(PARTITION, T.DateType()),
     ]
 )
+#: What readers of Silver see.
+SILVER_ROWS = T.StructType([f for f in SILVER_SCHEMA if f.name in SILVER_COLUMNS])
+SILVER_COUNTS = "batch_id long, raw_rows long, valid_rows long, deduped_rows long, inserted_rows long"
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -92,7 +95,7 @@ class SilverBatchWriter:
                 ).first()
                 counts = spark.createDataFrame(
                     [(batch_id, totals.raw_rows, totals.valid_rows, deduped_rows, inserted)],
-                    "batch_id long, raw_rows long, valid_rows long, deduped_rows long, inserted_rows long",
+                    SILVER_COUNTS,
                 )
                 write_batch(counts, self.env.silver_batches, batch_id)
             finally:
@@ -137,10 +140,8 @@ def run_silver(spark: SparkSession, env: Environment, bronze_path: str | None =
     ``bronze_path`` defaults to the environment's Bronze table.  ``on_written``
     is called after a batch's writes and before its progress is committed.
     """
-    reader = spark.readStream.schema(BRONZE_SCHEMA).option("recursiveFileLookup", "true")
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    stream = reader.parquet(bronze_path or env.bronze).select(*BRONZE_COLUMNS)
+    stream = stream_table(spark, env, "bronze_pings", bronze_path or env.bronze, BRONZE_SCHEMA, max_files_per_trigger)
+    stream = stream.select(*BRONZE_COLUMNS)
     write = numbered_on(spark, env.checkpoint("silver"), env.quarantine, SilverBatchWriter(env, on_written))
     q = (
         stream.writeStream.foreachBatch(write)

@@ -18,9 +18,16 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fleetlake.session import cut_lineage
+from fleetlake.streaming.layout import Environment
 
 BATCH = "batch_id"
 ATTEMPT = "attempt"
+_TYPES = {"string": T.StringType(), "int": T.IntegerType(), "long": T.LongType(), "timestamp": T.TimestampType()}
+
+
+def schema_of(columns: str) -> T.StructType:
+    """The schema of ``name type`` pairs with commas between; needs no session."""
+    return T.StructType([T.StructField(name, _TYPES[kind]) for name, kind in (c.split() for c in columns.split(","))])
 
 
 def _fs(spark: SparkSession, path: str):
@@ -82,11 +89,6 @@ def publish_batch(df: DataFrame, path: str, batch_id: int) -> None:
         raise OSError(f"could not move {aside} to {place}")
 
 
-def published(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """The rows of all published batches, and of files laid directly into the table."""
-    return spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(path)
-
-
 def known_before(spark: SparkSession, path: str, first: int, column: str) -> DataFrame | None:
     """The values of ``column`` in batches before ``first``: what a stream without its old checkpoint can't know."""
     fs, p, jvm = _fs(spark, path)
@@ -137,6 +139,24 @@ def read_batches(spark: SparkSession, path: str, schema: T.StructType, before: i
     return df.drop(ATTEMPT)
 
 
+def last_batch(spark: SparkSession, path: str) -> int:
+    """The greatest batch number in the table, -1 if it has none."""
+    fs, p, _ = _fs(spark, path)
+    names = [x.getPath().getName() for x in fs.listStatus(p)] if fs.exists(p) else []
+    return max((int(n.split("=")[1]) for n in names if n.startswith(f"{BATCH}=")), default=-1)
+
+
+def stream_table(spark: SparkSession, env: Environment, name: str, path: str, schema: T.StructType,
+                 max_files_per_trigger: int | None = None) -> DataFrame:
+    """A table's rows as a stream: by name where the environment has its tables in a database, else by path."""
+    reader = spark.readStream
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    if env.database and path == getattr(env, name.split("_")[0]):
+        return reader.table(f"{env.database}.{name}")
+    return reader.schema(schema).option("recursiveFileLookup", "true").parquet(path)
+
+
 def latest_rows(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per key, the row written by the latest batch."""
     w = Window.partitionBy(*keys).orderBy(F.col(BATCH).desc())
