@@ -128,11 +128,11 @@ class GoldBatchWriter:
             stamp = self.clock()
             # Merge against Gold as it stood before this batch, so a replay after a
             # crash recomputes the same changes instead of finding them applied.
-            gold = read_gold(spark, self.env, before_batch=batch_id).select(*GOLD_COLUMNS).persist()
+            gold = read_gold(spark, self.env, before_batch=batch_id).persist()
             latest = latest_per_key(batch.select("truck_id", "latitude", "longitude", "event_ts"), ["truck_id"], "event_ts")
             source = enrich(latest, self.dimension, "truck_id", TRUCK_ATTRIBUTES).withColumn(
                 POSITION_UPDATED_AT.name, F.lit(stamp).cast("timestamp")
-            ).select(*GOLD_COLUMNS)
+            ).select(*gold.columns)
             merged = newer_wins(gold, source, ["truck_id"], "event_ts").persist()
             try:
                 changed = merged.filter(F.col("_from_source") == 1).count()
@@ -155,15 +155,16 @@ class GoldBatchWriter:
 
 def run_gold(spark: SparkSession, env: Environment, dimension: DataFrame | Callable[[], DataFrame],
              clock: Clock = utc_now, on_written: Callable[[int], None] | None = None,
-             silver_path: str | None = None) -> None:
+             silver_path: str | None = None, migrate: bool = True) -> None:
     """Merge every Silver row not processed before into Gold, then stop.
 
-    The migration runs first.  ``dimension`` (or a function returning it) is
+    The migration runs first, unless ``migrate`` is off: Gold then keeps its columns.  ``dimension`` (or a function returning it) is
     read once at the start of the run, so dimension changes reach Gold only with
     a truck's next newer ping.
     """
     create_gold(spark, env)
-    add_position_updated_at(spark, env)
+    if migrate:
+        add_position_updated_at(spark, env)
     dim = dimension() if callable(dimension) else dimension
     dim = dim.select("truck_id", *TRUCK_ATTRIBUTES).persist()
     try:
