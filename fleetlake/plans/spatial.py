@@ -7,11 +7,14 @@ from pyspark.sql import functions as F
 
 from fleetlake.functions.time import truncate_micros
 from fleetlake.operators.graph import connected_components
+from fleetlake.operators.locations import with_location
 from fleetlake.operators.spatial import dwell_stops as detect_stops
 from fleetlake.operators.spatial import near_pairs
 from fleetlake.plans.common import silver, silver_for_scans
 
 MICROS_PER_MINUTE = 60_000_000
+#: Stops at most this far apart belong to one location.
+LINK_KM = 0.25
 
 
 def dwell_stops(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -53,22 +56,17 @@ def convoy_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def stop_location_clusters(spark: SparkSession, tables_dir: str, link_km: float = 0.25) -> DataFrame:
+def stop_location_clusters(spark: SparkSession, tables_dir: str, link_km: float = LINK_KM) -> DataFrame:
     """Recurring stop locations: dwell stops single-linked when within ``link_km``
     of each other, one row per location with its centre, stops, trucks, total
     dwell time and first and last visit.  Stops with no neighbour form their own
     location."""
-    stops = dwell_stops(spark, tables_dir).withColumn(
+    labelled = with_location(dwell_stops(spark, tables_dir), link_km).withColumn(
         "stop_id", F.concat_ws("|", F.col("truck_id"), F.date_format("stop_start", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"))
     )
-    stops = stops.persist()
-    links = near_pairs(stops.select("stop_id", "latitude", "longitude"), "stop_id", link_km)
-    comps = connected_components(links.select("a", "b"), "a", "b")
-    labelled = stops.join(comps.withColumnRenamed("vertex", "stop_id"), "stop_id", "left").withColumn(
-        "location_id", F.coalesce(F.col("component"), F.col("stop_id"))
-    )
     dwell_min = (F.unix_micros("stop_end") - F.unix_micros("stop_start")) / F.lit(float(MICROS_PER_MINUTE))
-    return labelled.groupBy("location_id").agg(
+    return labelled.groupBy("location").agg(
+        F.min("stop_id").alias("location_id"),
         F.avg("latitude").alias("latitude"),
         F.avg("longitude").alias("longitude"),
         F.count(F.lit(1)).alias("stops"),
@@ -76,7 +74,7 @@ def stop_location_clusters(spark: SparkSession, tables_dir: str, link_km: float
         F.sum(dwell_min).alias("dwell_minutes"),
         F.min("stop_start").alias("first_visit"),
         F.max("stop_end").alias("last_visit"),
-    )
+    ).drop("location")
 
 
 # DuckDB statement of convoy_pairs over the view raw_pings: every same-minute
