@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from functools import lru_cache
 from typing import NamedTuple
 
@@ -12,12 +13,15 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+#: What stands in a tag after its name.  Quotes open only behind an equals sign, and a tag
+#: ends before the next one begins, so that broken markup is never searched twice.
+_REST = r"(?:[^<>=]++|=\s*+(?:\"[^\"]*\"|'[^']*')?+)*+"
 #: Comments, elements that hold no prose, and tags.  What is never closed ends with the page.
 MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(script|style|title|noscript|template|textarea|select|svg|iframe)\b[^>]*>.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-z][a-z0-9]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>"
-    r"|<[!?][^>]*>",
+    rf"|<(script|style|title|noscript|template|textarea|select|svg|iframe)\b{_REST}>.*?(?:</\1\s*>|\Z)"
+    rf"|<(/?)([a-z][a-z0-9]*)({_REST})>"
+    r"|<[!?][^<>]*>",
     re.S | re.I,
 )
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
@@ -25,28 +29,39 @@ NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+
 #: Elements inside a line of text; a ``br`` is white space.  All others end a block.
 INLINE = frozenset("a abbr b bdi bdo big cite code del dfn em font i img ins kbd mark q s samp small span strike strong sub sup time tt u var wbr".split())
 #: Elements that may surround several blocks.
-OUTER = frozenset("article aside body div footer form header main nav section ul ol dl table".split())
-BOILERPLATE = frozenset("aside footer form nav".split())
+OUTER = frozenset("article aside body button div footer form header main nav section td ul ol dl table".split())
+BOILERPLATE = frozenset("aside button footer form nav".split())
+#: Elements of running text.
+PROSE = frozenset("blockquote dd dt figcaption h1 h2 h3 h4 h5 h6 li p pre".split())
+#: Elements that never hold anything, marked or not.
+EMPTY = frozenset("area base col embed hr img input link meta source track wbr".split())
 #: Whole names in a class, id or role of an element that is not the article: ``sidebar``,
 #: ``site-footer`` or ``comment-list``, but not ``has-sidebar`` or ``entry-header``.
 MARKS = re.compile(
     r"(?:(?:site|global|top|bottom|left|right|primary|secondary|main|page|post|entry|article|blog|google)[-_])?"
-    r"(?:ads?|adverts?|advertisement|banner|breadcrumbs?|comments?|consent|cookies?|footer|form|menu|modal|nav|navbar|"
-    r"navigation|newsletter|notice|popup|promo|related|search|shar(?:e|ing)|sidebar|signup|social|sponsor(?:ed)?|subscribe|widget)"
+    r"(?:ads?|adsbygoogle|adverts?|advertisement|advertising|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|form|gdpr|menu|modal|"
+    r"nav|navbar|navigation|newsletter|notice|paywall|popup|promo|promotion|recommended|related|search|shar(?:e|ing)|sidebar|signup|social|"
+    r"sponsor(?:ed)?|subscribe|widget)"
     r"(?:[-_](?:area|articles|banner|bar|block|box|buttons?|consent|container|content|form|icons|inner|items?|links?|list|menu|"
-    r"modal|nav|news|notice|popup|posts|section|slot|stories|thread|unit|widgets?|wrap|wrapper))*[-_]?[0-9]*"
+    r"modal|nav|news|notice|popup|posts|section|signup|slot|stories|thread|unit|widgets?|wrap|wrapper))*[-_]?[0-9]*"
     r"|(?:(?:site|global|top)[-_])?(?P<head>header|masthead)(?:[-_](?:area|bar|container|inner|wrap|wrapper))?"
 )
 
 
 class Block(NamedTuple):
-    """A stretch of text, its words, how many of them are links, and where it stands."""
+    """A stretch of text: its words, how many of them are links, whether it is a paragraph or the like, and where it stands.
+
+    ``share`` compares the running text around it with the element that holds most;
+    it is 0 for what is marked as something else than the article.
+    """
 
     text: str
     words: int
     linked: int
+    prose: bool
     article: bool
     marked: bool
+    share: float
 
 
 class Element(NamedTuple):
@@ -108,17 +123,18 @@ def marked_elements(elements: list[Element], words: list[int]) -> list[bool]:
 
 def text_blocks(page: str) -> list[Block]:
     """The page's text in page order, cut wherever a block-level element starts or ends."""
-    found: list[tuple[str, int, int, int]] = []  # text, words, linked words, outer element
+    found: list[tuple[str, int, int, bool, int]] = []  # text, words, linked words, prose, outer element
     elements = [Element("", -1, False, False)]
     open_ = [0]
+    opened: Counter[str] = Counter()
     parts: list[str] = []
     linked: list[str] = []
-    in_link, end = False, 0
+    in_link, end, inside = False, 0, ""
 
     def close() -> None:
         text = " ".join(html.unescape("".join(parts)).split())
         if text:
-            found.append((text, len(text.split()), len(html.unescape(" ".join(linked)).split()), open_[-1]))
+            found.append((text, len(text.split()), len(html.unescape(" ".join(linked)).split()), inside in PROSE, open_[-1]))
         parts.clear()
         linked.clear()
 
@@ -133,38 +149,60 @@ def text_blocks(page: str) -> list[Block]:
             in_link = not m[2]
         elif name == "br":
             parts.append(" ")
-        elif name and name not in INLINE:
+        elif name:
+            # Whatever names itself as something else stands for itself, also in a line of text.
+            article = elements[open_[-1]].article
+            marked = not m[2] and name not in EMPTY and is_marked(name, m[4], article)
+            outer = name in OUTER or marked or opened[name]
+            if name in INLINE and not outer:
+                continue
             close()
-            if name in OUTER:
-                if m[2]:
-                    at = next((i for i in range(len(open_) - 1, 0, -1) if elements[open_[i]].name == name), None)
-                    if at is not None:
-                        del open_[at:]
-                else:
-                    article = elements[open_[-1]].article
-                    elements.append(Element(name, open_[-1], article or name in ("article", "main"), is_marked(name, m[4], article)))
-                    open_.append(len(elements) - 1)
+            inside = "" if m[2] else name
+            if outer and m[2] and opened[name]:
+                while elements[open_[-1]].name != name:
+                    opened[elements[open_.pop()].name] -= 1
+                opened[elements[open_.pop()].name] -= 1
+            elif outer and not m[2]:
+                if name == "p" and elements[open_[-1]].name == "p":
+                    opened[elements[open_.pop()].name] -= 1
+                elements.append(Element(name, open_[-1], article or name in ("article", "main"), marked))
+                open_.append(len(elements) - 1)
+                opened[name] += 1
     parts.append(page[end:])
     close()
     words = [0] * len(elements)
-    for _, n, _, at in found:
+    for _, n, _, _, at in found:
         words[at] += n
     marked = marked_elements(elements, words)
-    return [Block(text, n, links, elements[at].article, marked[at]) for text, n, links, at in found]
-
-
-FEATURES = ("marked", "article", "words", "link density", "words before", "density before", "words after", "density after")
+    # Lists and tables belong to the element that holds them.
+    home = list(range(len(elements)))
+    for i, e in enumerate(elements):
+        if e.name in ("ul", "ol", "dl", "table", "p") and e.parent >= 0:
+            home[i] = home[e.parent]
+    text_of: Counter[int] = Counter()
+    for _, n, links, _, at in found:
+        text_of[home[at]] += 0 if marked[at] else n - links
+    most = max(text_of.values(), default=0) or 1
+    share = [0.0 if m else text_of[h] / most for h, m in zip(home, marked)]
+    return [Block(text, n, links, prose, elements[at].article, marked[at], share[at]) for text, n, links, prose, at in found]
+
+
+FEATURES = (
+    "marked", "article", "article on page", "prose", "share", "words", "link density", "words before", "density before", "words after", "density after",
+)
 
 
 def features(blocks: list[Block]) -> np.ndarray:
     """A row for each block: its place, its words and links, and its neighbours'."""
     own = np.array([(b.words, b.linked / b.words) for b in blocks], dtype=float).reshape(-1, 2)
     none = np.zeros((1, 2))
-    place = np.array([(b.marked, b.article) for b in blocks], dtype=float).reshape(-1, 2)
+    held = any(b.article and not b.marked for b in blocks)
+    place = np.array([(b.marked, b.article, held, b.prose, b.share) for b in blocks], dtype=float).reshape(-1, 5)
     return np.hstack([place, own, np.vstack([none, own[:-1]])[: len(own)], np.vstack([own[1:], none])[: len(own)]])
 
 
-_LONG = "The council met on Monday to discuss the plans for the new bridge and heard from many people who live nearby. " * 2
+_SENTENCE = "The council met on Monday to discuss the plans for the new bridge and heard from many people who live nearby. "
+_LONG = _SENTENCE * 2
 _MENU = '<li><a href="/a">Home</a></li><li><a href="/b">World news</a></li><li><a href="/c">About us</a></li>'
 #: Small pages made up for training, in common layouts, with 1 for each block that
 #: belongs to the article and 0 for each that does not.
@@ -187,6 +225,28 @@ LABELLED_PAGES = [
      "000" "11" "0"),
     (f"<div class=has-sidebar><h1>New bridge</h1><p>{_LONG}</p><p>{_LONG}</p></div><div class=comment-list><p>{_LONG}</p><p>{_LONG}</p>"
      f"<p>{_LONG}</p></div><div class=sidebar><p>{_LONG}</p><p>{_LONG}</p></div>", "111" "000" "00"),
+    # Pages that no element divides into the article and the rest.
+    (f"<ul>{_MENU}</ul><div><h1>Notes</h1><p>It rained.</p><p>The bus was late again.</p><p>We went home.</p></div><div>Gazette</div>", "000" "1111" "0"),
+    (f"<div>{_MENU}</div><h1>How to plant</h1><p>You need:</p><ul><li>a spade</li><li>some water</li></ul><p>Good luck.</p><div>Imprint</div>",
+     "000" "11111" "0"),
+    (f"<div><a href=/>Gazette</a></div><div><h2>Bridge</h2><p>{_LONG}</p><ul><li>One lane</li><li><a href=/p>The plan</a> in full</li></ul><p>He left.</p>"
+     f"</div><div><p>The Gazette, 1 High Street</p><p><a href=/i>Imprint</a></p></div>", "0" "11111" "00"),
+    (f"<table><tr><td>{_MENU}</td><td><h1>Bridge</h1><p>{_LONG}</p><p>Yes.</p></td><td><p>Weather: rain</p></td></tr></table>", "000" "111" "0"),
+    (f"<div>{_MENU}</div><div>Bridge news<br>{_LONG}<br>He left.</div><div>All prices in pounds</div>", "000" "1" "0"),
+    (f"<div><div><h1>Bridge</h1></div><div><p>{_LONG}</p><blockquote>I agree.</blockquote><h2>Costs</h2><p>They rose.</p></div></div>"
+     f"<div><p>Call us</p></div><div>{_MENU}</div>", "1" "1111" "0" "000"),
+    ("<p>A small page.</p>", "1"),
+    ("<h1>Notes</h1><p>One.</p><p>Two.</p><p><a href=/z>Next page</a></p>", "1110"),
+    (f"<div>{_MENU}</div><div><section><h2>Past</h2><p>{_LONG}</p></section><section><h2>Now</h2><p>It stands.</p></section></div>"
+     "<div>&copy; 2020 The Gazette</div>", "000" "11" "11" "0"),
+    (f"<main><h1>Bridge</h1><p>{_LONG} <span class=ad-slot>Buy now.</span></p><p>He left.</p><button>Reply</button><ins class=adsbygoogle>Cheap</ins>"
+     "<p class=notice>We use cookies.</p><p>So did she.</p></main>", "11" "0" "1" "000" "1"),
+    (f"<ul>{_MENU}</ul><h1>New bridge</h1><p>{_LONG}</p><p>Yes.</p>", "000" "111"),
+    (f"<p><a href=/>The Gazette</a></p><h1>Bridge</h1><p>{_LONG}</p><p>See <a href=/m>the map</a>.</p><ul>{_MENU}</ul>", "0" "111" "000"),
+    (f"<article><h1>Bridge</h1><p>{_LONG}</p><ul><li>Steel</li><li>Stone</li></ul></article>", "1111"),
+    (f"<article><p>{_LONG}</p><table><tr><th>Length</th><td>90 m</td></tr><tr><th>Width</th><td>8 m</td></tr></table></article>", "1" "1111"),
+    (f"<main><section><h2>Plans</h2><p>{_LONG}</p></section><section><h2>Costs</h2><p>None.</p></section></main><div>Gazette</div>", "11" "11" "0"),
+    (f"<main><h1>Bridge</h1><p>{_LONG}</p><div class=promo><p>{_LONG}</p></div><p>He left.</p></main>", "11" "0" "1"),
 ]
 
 
@@ -199,25 +259,28 @@ class Split(NamedTuple):
     high: "Split | float"
 
 
-def grow_tree(x: np.ndarray, y: np.ndarray, depth: int = 5) -> Split | float:
-    """A decision tree that splits where the Gini impurity falls most."""
+def grow_tree(x: np.ndarray, y: np.ndarray, depth: int = 6, least: int = 4) -> Split | float:
+    """A decision tree that splits where the Gini impurity falls most and leaves ``least`` rows on either side."""
     best = (float(np.var(y) * len(y)) - 1e-9, None)
     for f in range(x.shape[1]) if depth else ():
         values = np.unique(x[:, f])
         for most in (values[1:] + values[:-1]) / 2:
             low = x[:, f] <= most
+            if min(low.sum(), (~low).sum()) < least:
+                continue
             left = float(np.var(y[low]) * low.sum() + np.var(y[~low]) * (~low).sum())
             if left < best[0] - 1e-9:
                 best = (left, (f, float(most), low))
     if best[1] is None:
         return float(y.mean())
     f, most, low = best[1]
-    return Split(f, most, grow_tree(x[low], y[low], depth - 1), grow_tree(x[~low], y[~low], depth - 1))
+    return Split(f, most, grow_tree(x[low], y[low], depth - 1, least), grow_tree(x[~low], y[~low], depth - 1, least))
 
 
 @lru_cache(maxsize=1)
 def trained_tree() -> Split | float:
-    pages = [(features(text_blocks(page)), labels) for page, labels in LABELLED_PAGES]
+    # Each layout with paragraphs of three lengths, so that none stands for a layout.
+    pages = [(features(text_blocks(page.replace(_LONG, _SENTENCE * n))), labels) for page, labels in LABELLED_PAGES for n in (1, 2, 6)]
     return grow_tree(np.vstack([x for x, _ in pages]), np.array([float(c) for _, labels in pages for c in labels]))
 
 
