@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from itertools import takewhile
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -77,10 +78,14 @@ def labelled(text: str, spans: list[Span]) -> list[dict]:
     """
     if not any(c in text for c in ":=#"):
         return []
-    rows = []
+    rows, at = [], 0
     for m in LABELLED.finditer(text):
         start, end = m.span(2)
-        kind = next((k for k, a, b in spans if a < end and start < b), None)
+        # Both go from left to right: what ends before this place is over for good.
+        while at < len(spans) and spans[at][2] <= start:
+            at += 1
+        near = takewhile(lambda s: s[1] < end, (spans[i] for i in range(at, len(spans))))
+        kind = next((k for k, _, b in near if start < b), None)
         label = m[1].lower()
         instance = m[2].lower() if kind or sum(map(str.isdigit, m[2])) >= 2 else None
         rows.append({"labels": list({label, label.rpartition(" ")[2]}), "instance": instance, "kind": kind, "start": start, "end": end})
@@ -120,7 +125,7 @@ def in_context(text: str, spans: list[Span]) -> list[dict]:
 
 
 def learned_labels(
-    mentions: DataFrame, seeds: dict[str, str], rounds: int = 4, least: float = 0.7, support: int = 3
+    mentions: DataFrame, seeds: dict[str, str], least: float = 0.7, support: int = 3
 ) -> DataFrame:
     """``label`` and ``kind`` of the labels and contexts that reliably announce personal data.
 
@@ -128,6 +133,7 @@ def learned_labels(
     vouch for the labels that announce them, and trusted labels for their other
     instances, in turn.  A label's score is the mean over its distinct instances,
     with one unknown instance added for doubt; one below ``support`` instances needs to be a seed.
+    Scores only ever rise; the search ends when they rest, to three digits.
     """
     spark = mentions.sparkSession
     edges = cut_lineage(mentions.where("instance is not null").groupBy("label", "instance").agg(F.max("kind").alias("kind")))
@@ -135,7 +141,8 @@ def learned_labels(
     given = spark.createDataFrame(list(seeds.items()) or [("", "")], "label string, kind string")
     trusted = given.withColumn("score", F.lit(1.0))
     known = edges.where("kind is not null").select("instance", "kind").distinct().withColumn("weight", F.lit(1.0))
-    for _ in range(rounds):
+    before = None
+    while True:
         told = edges.select("label", "instance").join(trusted, "label").select("instance", "kind", F.col("score").alias("weight"))
         weights = known.unionByName(told).groupBy("instance", "kind").agg(F.max("weight").alias("weight"))
         scores = edges.select("label", "instance").join(weights, "instance").groupBy("label", "kind").agg(F.sum("weight").alias("sum"))
@@ -143,6 +150,10 @@ def learned_labels(
             "label", "kind", (F.col("sum") / (F.col("size") + 1)).alias("score")
         )
         trusted = cut_lineage(learned.where(F.col("score") >= least).unionByName(given.withColumn("score", F.lit(1.0))))
+        state = trusted.agg(F.count("*"), F.bit_xor(F.xxhash64("label", "kind", F.round("score", 3)))).first()
+        if state == before:
+            break
+        before = state
     return trusted.groupBy("label").agg(F.max_by("kind", "score").alias("kind"))
 
 
