@@ -15,6 +15,7 @@ replay supersedes rather than duplicates them.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,10 +24,10 @@ from pyspark.sql import types as T
 
 from fleetlake.functions.time import utc_date
 from fleetlake.operators.merge import new_rows
-from fleetlake.operators.refine import PING_KEY, SILVER_COLUMNS, first_arrival, with_reject_reason
+from fleetlake.operators.refine import PING_KEY, SILVER_COLUMNS, first_arrival, refine, with_reject_reason
 from fleetlake.streaming.bronze import BRONZE_COLUMNS, BRONZE_SCHEMA
 from fleetlake.streaming.layout import Environment
-from fleetlake.streaming.tables import numbered_on, stream_table, write_batch
+from fleetlake.streaming.tables import last_batch, numbered_on, read_batches, rename, stream_table, write_batch
 
 PARTITION = "event_date"
 INSERTED_BY = "inserted_by_batch"
@@ -58,6 +59,12 @@ def read_silver(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(SILVER_SCHEMA).parquet(path).select(*SILVER_COLUMNS)
 
 
+def read_quarantine(spark: SparkSession, env: Environment) -> DataFrame:
+    """Every raw ping that Silver rejected, unchanged, with the first rule it fails."""
+    schema = T.StructType([*BRONZE_SCHEMA, T.StructField("reason", T.StringType())])
+    return read_batches(spark, env.quarantine, schema).drop("batch_id")
+
+
 class SilverBatchWriter:
     """The per-micro-batch merge into Silver (used with ``foreachBatch``)."""
 
@@ -150,3 +157,21 @@ def run_silver(spark: SparkSession, env: Environment, bronze_path: str | None =
         .start()
     )
     q.awaitTermination()
+
+
+def rebuild_silver(spark: SparkSession, env: Environment) -> None:
+    """Recompute Silver from all of Bronze and put it in the old table's place.
+
+    The new table is written aside and takes the old one's name by a rename; the old
+    one and the stream's checkpoint keep their data under names with ``replaced``.
+    The next run reads Bronze again and finds every ping held.
+    """
+    bronze = spark.read.schema(BRONZE_SCHEMA).option("recursiveFileLookup", "true").parquet(env.bronze)
+    rows = refine(bronze).withColumn(INSERTED_BY, F.lit(last_batch(spark, env.quarantine)).cast("long"))
+    rows = rows.withColumn(PARTITION, utc_date(F.col("event_ts")))
+    name = uuid.uuid4().hex
+    rows.hint("rebalance", PARTITION).write.partitionBy(PARTITION).parquet(f"{env.silver}-{name}")
+    for path in (env.checkpoint("silver"), env.silver):
+        if _exists(spark, path):
+            rename(spark, path, f"{path}-replaced-{name}")
+    rename(spark, f"{env.silver}-{name}", env.silver)

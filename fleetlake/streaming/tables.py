@@ -72,6 +72,13 @@ def numbered_on(spark: SparkSession, checkpoint: str, table: str, write: Callabl
     return lambda batch, batch_id: write(batch, first + batch_id)
 
 
+def rename(spark: SparkSession, path: str, new: str) -> None:
+    """Give a folder another name in one step; raises if that fails."""
+    fs, p, jvm = _fs(spark, path)
+    if not fs.rename(p, jvm.org.apache.hadoop.fs.Path(new)):
+        raise OSError(f"could not move {path} to {new}")
+
+
 def publish_batch(df: DataFrame, path: str, batch_id: int) -> None:
     """Adds ``df`` to the table as the folder of batch ``batch_id``, whole or not at all.
 
@@ -83,10 +90,9 @@ def publish_batch(df: DataFrame, path: str, batch_id: int) -> None:
     place = jvm.org.apache.hadoop.fs.Path(p, f"{BATCH}={batch_id}")
     if fs.exists(place):
         return
-    aside = jvm.org.apache.hadoop.fs.Path(p, f"_aside-{batch_id}-{uuid.uuid4().hex}")
-    df.write.parquet(aside.toString())
-    if not fs.rename(aside, place):
-        raise OSError(f"could not move {aside} to {place}")
+    aside = f"{path}/_aside-{batch_id}-{uuid.uuid4().hex}"
+    df.write.parquet(aside)
+    rename(df.sparkSession, aside, place.toString())
 
 
 def known_before(spark: SparkSession, path: str, first: int, column: str) -> DataFrame | None:

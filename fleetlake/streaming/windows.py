@@ -10,8 +10,8 @@ Two policies:
   watermark and counts with a one-hour event-time watermark: a window is emitted
   once, when the watermark passes its end, and pings later than that are
   dropped.  State stays bounded.  Pings dated more than an hour after their own
-  arrival are left out, since a single far-future ping would otherwise move the
-  watermark years ahead and drop every real ping after it.
+  arrival are kept and counted apart, since a single far-future ping would
+  otherwise move the watermark years ahead and drop every real ping after it.
 """
 
 from __future__ import annotations
@@ -35,6 +35,7 @@ COUNT_SCHEMA = T.StructType(
         T.StructField("pings", T.LongType()),
     ]
 )
+AHEAD_SCHEMA = T.StructType([SILVER_SCHEMA["truck_id"], SILVER_SCHEMA["event_ts"]])
 
 
 def _counts(stream: DataFrame) -> DataFrame:
@@ -64,7 +65,10 @@ def read_window_counts(spark: SparkSession, table: str) -> DataFrame:
 def run_watermarked_counts(spark: SparkSession, env: Environment, table: str, lateness: str = "1 hour",
                            max_ahead_seconds: int = 3600, bronze_path: str | None = None,
                            max_files_per_trigger: int = 1) -> None:
-    """Append each closed 10-minute window's count, dropping pings later than ``lateness``."""
+    """Append each closed 10-minute window's count, dropping pings later than ``lateness``.
+
+    Pings dated more than ``max_ahead_seconds`` after their arrival go to a table beside it.
+    """
     raw = (
         spark.readStream.schema(BRONZE_SCHEMA)
         .option("recursiveFileLookup", "true")
@@ -72,21 +76,28 @@ def run_watermarked_counts(spark: SparkSession, env: Environment, table: str, la
         .parquet(bronze_path or env.bronze)
         .select(*BRONZE_COLUMNS)
     )
-    v = valid_pings(raw).filter(
-        F.unix_micros("event_ts") <= F.unix_micros("ingestion_ts") + F.lit(max_ahead_seconds * 1_000_000)
-    )
-    deduped = v.withWatermark("event_ts", lateness).dropDuplicatesWithinWatermark(["truck_id", "event_ts"])
-    write = numbered_on(spark, env.checkpoint("watermarked_counts"), table, lambda df, batch_id: write_batch(df, table, batch_id))
-    q = (
-        _counts(deduped)
-        .writeStream.outputMode("append")
+    ahead = F.unix_micros("event_ts") > F.unix_micros("ingestion_ts") + F.lit(max_ahead_seconds * 1_000_000)
+    valid = valid_pings(raw)
+    _run(spark, valid.filter(ahead).select(*AHEAD_SCHEMA.names), env.checkpoint("pings_ahead"), f"{table}_ahead")
+    deduped = valid.filter(~ahead).withWatermark("event_ts", lateness).dropDuplicatesWithinWatermark(["truck_id", "event_ts"])
+    _run(spark, _counts(deduped), env.checkpoint("watermarked_counts"), table)
+
+
+def _run(spark: SparkSession, stream: DataFrame, checkpoint: str, table: str) -> None:
+    """Append what the stream gives since its last run, a folder for each batch."""
+    write = numbered_on(spark, checkpoint, table, lambda df, batch_id: write_batch(df, table, batch_id))
+    (
+        stream.writeStream.outputMode("append")
         .foreachBatch(write)
-        .option("checkpointLocation", env.checkpoint("watermarked_counts"))
+        .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
+        .awaitTermination()
     )
-    q.awaitTermination()
 
 
 def read_watermarked_counts(spark: SparkSession, table: str) -> DataFrame:
-    return latest_rows(read_batches(spark, table, COUNT_SCHEMA), ["truck_id", "window_start"])
+    """The counts of closed windows, and of pings ``dated_ahead`` of their arrival, each ping once."""
+    closed = latest_rows(read_batches(spark, table, COUNT_SCHEMA), ["truck_id", "window_start"])
+    ahead = _counts(read_batches(spark, f"{table}_ahead", AHEAD_SCHEMA).select(*AHEAD_SCHEMA.names).distinct())
+    return closed.withColumn("dated_ahead", F.lit(False)).unionByName(ahead.withColumn("dated_ahead", F.lit(True)))
