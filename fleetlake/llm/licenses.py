@@ -5,7 +5,7 @@ from __future__ import annotations
 from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 #: Phrases whose every place counts, by the label that they give.
@@ -137,42 +137,49 @@ def signature_rules() -> list[Rule]:
     ] + [Rule(label, keyword, pattern, priority, 0.9) for label, keyword, pattern, priority in SENTENCES]
 
 
-def _spans(text: Column, rule: Column) -> Column:
-    """Where ``rule`` matches: each match starts where the parts before it end."""
-    parts, found = F.split(text, rule["pattern"], -1), F.regexp_extract_all(text, rule["pattern"], F.lit(0))
+def statements(texts: DataFrame) -> DataFrame:
+    """Licence statements in ``texts``: one row per ``id`` and ``text_hash`` that has any.
 
-    def add(state: Column, pair: Column) -> Column:
-        start = state["end"] + F.length(pair["parts"])
-        end = start + F.length(pair["found"])
-        span = F.struct(start.alias("start"), end.alias("end"), rule["label"].alias("label"), rule["priority"].alias("priority"), rule["weight"].alias("weight"))
-        return F.struct(end.alias("end"), F.concat(state["spans"], F.array(span)).alias("spans"))
-
-    kind = "array<struct<start:int,end:int,label:string,priority:int,weight:double>>"
-    pairs = F.arrays_zip(F.slice(parts, 1, F.size(found)).alias("parts"), found.alias("found"))
-    none = F.struct(F.lit(0).alias("end"), F.array().cast(kind).alias("spans"))
-    return F.aggregate(pairs, none, add, lambda state: state["spans"])
-
-
-def detections(text: Column) -> Column:
-    """Licence statements in lower-case text with single blanks: start, end, label, priority, weight.
-
-    A rule's pattern only runs where its keyword stands.  A match inside that of a
-    surer rule, or inside a longer one of the same priority, is dropped.
+    ``plain`` is the text in lower case with single blanks, and ``found`` holds start,
+    end, label, priority and weight of each statement, in order.  A rule's pattern
+    only runs where its keyword stands.  A match inside that of a surer rule, or
+    inside a longer one of the same priority, is dropped: matches are sorted by
+    start, longer ones first, so whatever may hold one comes before it, and one
+    sweep suffices however many a text has.
     """
-    rules = F.array(*[F.struct(*[F.lit(v).alias(k) for k, v in r._asdict().items()]) for r in signature_rules()])
-    loose = F.array(F.translate(text, "-", " "))
+    known = signature_rules()
+    rules = F.array(*[F.struct(F.lit(i).alias("rule"), *[F.lit(v).alias(k) for k, v in r._asdict().items()]) for i, r in enumerate(known)])
+    loose = F.array(F.translate("plain", "-", " "))
     likely = F.flatten(F.transform(loose, lambda t: F.filter(rules, lambda r: F.contains(t, r["keyword"]))))
-    spans = F.flatten(F.transform(likely, lambda r: _spans(text, r)))
-
-    def covered(s: Column, t: Column) -> Column:
-        inside = (t["start"] <= s["start"]) & (t["end"] >= s["end"])
-        longer = t["end"] - t["start"] > s["end"] - s["start"]
-        return inside & ((t["priority"] > s["priority"]) | ((t["priority"] == s["priority"]) & longer))
-
-    return F.aggregate(
-        F.array(spans), F.array().cast("array<struct<start:int,end:int,label:string,priority:int,weight:double>>"),
-        lambda _, all_: F.filter(all_, lambda s: ~F.exists(all_, lambda t: covered(s, t))),
+    # Each match starts where the parts of the text before it end.
+    pattern = F.col("rule.pattern")
+    found = F.regexp_extract_all("plain", pattern, F.lit(0))
+    lengths = F.arrays_zip(
+        F.transform(F.split("plain", pattern, -1), F.length).alias("before"), F.transform(found, F.length).alias("length")
     )
+    text = ["id", "text_hash"]
+    matches = (
+        texts.select(*text, "plain", F.explode(likely).alias("rule"))
+        .select(*text, "rule.rule", "rule.label", "rule.priority", "rule.weight", F.posexplode(lengths).alias("n", "part"))
+        .where("part.length is not null")
+        .repartition(*text)
+        .dropDuplicates([*text, "rule", "n"])
+    )
+    so_far = Window.partitionBy(*text, "rule").orderBy("n")
+    spans = matches.withColumn("end", F.sum(F.col("part.before") + F.col("part.length")).over(so_far))
+    spans = spans.withColumn("start", F.col("end") - F.col("part.length"))
+    # Grows with the end and, at equal ends, with an earlier start.
+    extent = F.shiftleft("end", 32) - F.col("start")
+    earlier = Window.partitionBy(*text).orderBy("start", F.desc("end"), F.desc("priority")).rowsBetween(Window.unboundedPreceding, -1)
+    levels = sorted({r.priority for r in known})
+    spans = spans.select("*", *[F.max(F.when(F.col("priority") == p, extent)).over(earlier).alias(f"reach{p}") for p in levels])
+    inside = [
+        F.when(F.col("priority") == p, F.col(f"reach{p}") > extent).when(F.col("priority") < p, F.col(f"reach{p}") >= extent)
+        for p in levels
+    ]
+    outermost = spans.where(~reduce(Column.__or__, [F.coalesce(x, F.lit(False)) for x in inside]))
+    span = F.struct(F.col("start").cast("int").alias("start"), F.col("end").cast("int").alias("end"), "label", "priority", "weight")
+    return outermost.groupBy(*text).agg(F.array_sort(F.collect_list(span)).alias("found"))
 
 
 def scan_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -193,13 +200,16 @@ def scan_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     # Nearly all texts name no licence: what follows is computed for the others.
     named = reduce(Column.__or__, [F.contains("low", F.lit(k)) for k in HINTS]) | F.rlike("low", F.lit(SPACED_HINTS))
     upper, lower = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.lower(F.col(text_col)).alias("low"))
-    rows = rows.select(
+    lowered = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.lower(F.col(text_col)).alias("low"))
+    rows = lowered.select(
         "id",
+        F.xxhash64("text").alias("text_hash"),
         F.regexp_count(text, F.lit(WORD)).cast("long").alias("n_words"),
         F.when(named, F.translate(F.concat(F.lit(" "), F.array_join(words, "  "), F.lit(" ")), upper, lower)).alias("words"),
-        F.when(F.coalesce(named, F.lit(False)), F.regexp_replace(F.translate(text, upper, lower), r"\s+", " ")).alias("plain"),
     )
+    plain = F.regexp_replace(F.translate("text", upper, lower), r"\s+", " ")
+    found = statements(lowered.where(named).select("id", F.xxhash64("text").alias("text_hash"), plain.alias("plain")))
+    found = found.select(F.col("id").alias("_id"), F.col("text_hash").alias("_hash"), "found")
 
     def count(part: Column) -> Column:
         """Words in a stretch of ``words``, each of which has a blank on either side."""
@@ -217,13 +227,14 @@ def scan_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
         labels.append(F.when(there, F.lit(label)))
     rows = rows.select(
         "id",
+        "text_hash",
         "n_words",
         reduce(Column.__add__, places).cast("long").alias("n_base"),
         F.least(*firsts).cast("long").alias("first_word"),
         F.greatest(*lasts).cast("long").alias("last_word"),
         F.array_sort(F.array_compact(F.array(*labels))).alias("base"),
-        F.when(F.col("plain").isNotNull(), detections(F.col("plain"))).alias("found"),
     )
+    rows = rows.join(found, rows["id"].eqNullSafe(found["_id"]) & (rows["text_hash"] == found["_hash"]), "left")
     found = F.coalesce("found", F.array())
     all_labels = F.array_sort(F.array_union("base", F.transform(found, lambda s: s["label"])))
     weights = F.array_union(F.transform(found, lambda s: s["weight"]), F.transform("base", lambda _: F.lit(0.6)))

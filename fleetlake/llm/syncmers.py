@@ -11,8 +11,11 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Length in bytes of an anchor and of the substring that decides, and anchors kept.
+#: Length in bytes of an anchor and of the substring that decides, and anchors kept at least.
 K, S, ANCHORS = 24, 8, 64
+#: Every anchor whose hash (its upper half) is below this is kept, one in 64: long texts keep
+#: more anchors, so a passage that two of them share is seen whatever surrounds it.
+ALWAYS = 1 << 26
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -48,34 +51,41 @@ def syncmers(raw: bytes) -> tuple[np.ndarray, np.ndarray]:
 
 
 def fingerprint(text: str) -> bytes:
-    """The anchors of least hash with their places, each twice four bytes, by hash."""
+    """The anchors of least hash with their places, each twice four bytes, by hash.
+
+    These are all anchors below ``ALWAYS``, and at least ``ANCHORS`` where there are as many.
+    """
     value, at = syncmers(text.encode())
+    value = value >> np.uint64(32)
     if len(value) > 4 * ANCHORS:
         # Sort only the least hashes, unless repeats leave too few different ones.
-        near = value <= np.partition(value, 4 * ANCHORS - 1)[4 * ANCHORS - 1]
+        near = value <= max(np.partition(value, 4 * ANCHORS - 1)[4 * ANCHORS - 1], np.uint64(ALWAYS))
         if len(np.unique(value[near])) >= ANCHORS:
             value, at = value[near], at[near]
     value, first = np.unique(value, return_index=True)
-    pairs = np.stack([value[:ANCHORS] >> np.uint64(32), at[first[:ANCHORS]].astype(np.uint64)], axis=1)
+    kept = max(ANCHORS, int(np.searchsorted(value, ALWAYS)))
+    pairs = np.stack([value[:kept], at[first[:kept]].astype(np.uint64)], axis=1)
     return pairs.astype("<u4").tobytes()
 
 
 def likeness(one: bytes, other: bytes) -> float:
     """Estimated share of text that two documents have in common and in the same order, 0 to 1.
 
-    Of the least ANCHORS hashes of both together, those in both count, as far as
-    their places rise in both.
+    Of the hashes so small that both fingerprints would hold them, those in both
+    count, as far as their places rise in both.
     """
     if one == other:
         return 1.0
     a, b = (dict(np.frombuffer(x, dtype="<u4").reshape(-1, 2).tolist()) for x in (one, other))
-    union = sorted(a.keys() | b.keys())[:ANCHORS]
+    # A fingerprint with fewer than ANCHORS holds all anchors of its text.
+    bound = min((max(ALWAYS - 1, *x) for x in (a, b) if len(x) >= ANCHORS), default=1 << 32)
+    union = [h for h in a.keys() | b.keys() if h <= bound]
     shared = sorted((a[h], b[h]) for h in union if h in a and h in b)
     rising: list[int] = []
     for _, place in shared:
         i = bisect_left(rising, place)
         rising[i : i + 1] = [place]
-    return 2 * len(rising) / (len(union) + len(rising))
+    return 2 * len(rising) / (len(union) + len(rising)) if rising else 0.0
 
 
 def syncmer_fingerprint(text: Column) -> Column:

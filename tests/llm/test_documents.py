@@ -4,6 +4,7 @@ import hashlib
 import os
 import random
 import re
+import time
 import zlib
 from collections import defaultdict
 
@@ -380,3 +381,31 @@ def test_empty_tables(spark, empty):
         language.identify_language(empty, empty["lang"], empty["source"]), repeats.remove_repeats(empty), html_text.extract_pages(pages),
     ]
     assert [r.count() for r in results] == [0] * 10
+
+
+def test_a_passage_shared_by_two_long_texts_is_seen():
+    rng = random.Random(5)
+    def word() -> str:
+        return "".join(rng.choices("abcdefghij", k=6))
+
+    long, other, shared = (" ".join(word() for _ in range(n)) for n in (60_000, 60_000, 3_000))
+    share = syncmers.likeness(syncmers.fingerprint(long + shared), syncmers.fingerprint(shared + other))
+    assert 0.02 < share < 0.08
+    assert syncmers.likeness(syncmers.fingerprint(long), syncmers.fingerprint(other)) == 0
+
+
+def test_twice_the_licence_statements_take_twice_the_time(spark):
+    def seconds(times: int) -> float:
+        text = "Under the MIT License or GPLv3, or the Apache License, Version 2.0. " * times
+        docs = spark.createDataFrame([(1, text)], "doc_id long, text string")
+        start = time.perf_counter()
+        row = licenses.scan_licenses(docs).first()
+        taken = time.perf_counter() - start
+        assert len(row["statements"]) == 3 * times and row["labels"] == "apache,apache-2.0,gpl-3.0,mit"
+        last = row["statements"][-1]
+        assert text.lower()[last["start"] : last["end"]] == "apache license, version 2.0"
+        return taken
+
+    seconds(10)
+    few, many = seconds(2_000), seconds(8_000)
+    assert many < 8 * few
