@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlake.functions.time import MICROS_PER_HOUR
@@ -94,3 +94,15 @@ def with_running_max(
     )
     joined = local.join(before, [key, _BUCKET], "left")
     return joined.select(*[F.col(c) for c in df.columns], F.greatest("_local_max", "_before").alias(output))
+
+
+def within_spans(df: DataFrame, spans: DataFrame, keys: Sequence[str], inside: Column) -> DataFrame:
+    """Rows of ``df`` joined to the ``spans`` of their key (``lo`` to ``hi``) for which ``inside`` holds.
+
+    A span meets only the rows of the hours it reaches into, so a key with many
+    rows and many spans does not compare each with each.  The result keeps the hour
+    of ``event_ts`` as its scan bucket.
+    """
+    hours = F.explode(F.sequence(bucket_of(F.col("lo")), bucket_of(F.col("hi"))))
+    by_hour = spans.withColumn(SCAN_BUCKET, hours)
+    return _with_bucket(df, "event_ts", DEFAULT_BUCKET_MICROS).join(by_hour, [*keys, SCAN_BUCKET]).where(inside)

@@ -3,11 +3,10 @@
 Trips are maximal runs of a truck's pings with no silence over 30 minutes.  A
 new ping can only affect trips within 30 minutes of it, so each micro-batch:
 
-1. finds the stored trips touched by its pings (same truck, ping within 30
-   minutes of the trip's span);
-2. reads from Silver only the pings of those trucks inside the touched spans
-   plus the new pings' times, which are bounded by silences of over 30 minutes
-   on both sides, and recomputes trips over them;
+1. reduces its pings to spans without a silence of over 30 minutes, and joins
+   these with the stored trips that are no farther from them;
+2. reads from Silver only the pings inside the joined spans, which are bounded
+   by silences of over 30 minutes on both sides, and recomputes trips over them;
 3. writes the recomputed trips and retires the touched ones.
 
 A late ping extends a trip, bridges two trips into one, or starts its own; no
@@ -17,11 +16,13 @@ excludes its own earlier attempt, so a replayed batch rewrites the same result.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fleetlake.plans.movement import TRIP_GAP_SECONDS, legs, trips
+from fleetlake.functions.time import seconds_between
+from fleetlake.operators.sequence import with_previous, within_spans
+from fleetlake.plans.movement import TRIP_GAP_SECONDS, legs, trips, with_trip_start
 from fleetlake.streaming.layout import Environment
 from fleetlake.streaming.silver import SILVER_SCHEMA, read_silver
 from fleetlake.streaming.tables import BATCH, numbered_on, read_batches, write_batch
@@ -60,11 +61,32 @@ def current_trips(spark: SparkSession, table: str, before: int | None = None) ->
     return written.join(retired, ["truck_id", "trip_start", "written_by"], "left_anti")
 
 
+def joined_spans(live: DataFrame, new: DataFrame, gap_seconds: int) -> DataFrame:
+    """Live trips and spans of new pings (``written_by`` is NULL), as far as new pings reach.
+
+    ``lo`` to ``hi`` is the span that a row forms together with all those at most
+    ``gap_seconds`` from it.  A truck has few rows here: between any two trips it
+    is silent for longer than that.
+    """
+    timed = with_previous(new, "truck_id", "event_ts", [])
+    timed = timed.withColumn("gap_s", seconds_between(F.col("event_ts"), F.col("prev_event_ts")))
+    arrived = with_trip_start(timed, gap_seconds).groupBy("truck_id", "trip_start").agg(F.max("event_ts").alias("trip_end"))
+    known = live.select("truck_id", "trip_start", "trip_end", "written_by").join(new.select("truck_id").distinct(), "truck_id", "left_semi")
+    both = known.unionByName(arrived.withColumn("written_by", F.lit(None).cast("long")))
+    in_order = Window.partitionBy("truck_id").orderBy("trip_start", "trip_end")
+    before = F.max("trip_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    apart = F.col("before").isNull() | (seconds_between(F.col("trip_start"), F.col("before")) > F.lit(float(gap_seconds)))
+    marked = both.withColumn("before", before).withColumn("start", F.when(apart, F.col("trip_start")))
+    joined = marked.withColumn("lo", F.max("start").over(in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    span = Window.partitionBy("truck_id", "lo")
+    reached = joined.withColumn("hi", F.max("trip_end").over(span)).withColumn("reached", F.max(F.col("written_by").isNull()).over(span))
+    return reached.where("reached").select("truck_id", "trip_start", "written_by", "lo", "hi")
+
+
 class TripBatchWriter:
     def __init__(self, env: Environment, table: str, gap_seconds: int = TRIP_GAP_SECONDS):
         self.env = env
         self.table = table
-        self.gap_us = gap_seconds * 1_000_000
         self.gap_seconds = gap_seconds
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
@@ -73,34 +95,15 @@ class TripBatchWriter:
         try:
             if new.isEmpty():
                 return
-            live = current_trips(spark, self.table, before=batch_id).persist()
-            gap = F.lit(self.gap_us)
-            t = F.unix_micros(new["event_ts"])
-            touched = live.join(
-                new,
-                (live["truck_id"] == new["truck_id"])
-                & (t >= F.unix_micros(live["trip_start"]) - gap)
-                & (t <= F.unix_micros(live["trip_end"]) + gap),
-                "left_semi",
-            )
-            spans = touched.select("truck_id", F.col("trip_start").alias("lo"), F.col("trip_end").alias("hi")).unionByName(
-                new.select("truck_id", F.col("event_ts").alias("lo"), F.col("event_ts").alias("hi"))
-            )
-            # Silver pings inside a touched span; the spans are separated from all
-            # untouched pings by silences over the trip gap.
-            pings = read_silver(spark, self.env.silver).alias("p")
-            s = spans.alias("s")
-            inside = pings.join(
-                s,
-                (F.col("p.truck_id") == F.col("s.truck_id"))
-                & (F.col("p.event_ts") >= F.col("s.lo"))
-                & (F.col("p.event_ts") <= F.col("s.hi")),
-                "left_semi",
-            )
+            joined = joined_spans(current_trips(spark, self.table, before=batch_id), new, self.gap_seconds).persist()
+            spans = joined.select("truck_id", "lo", "hi").distinct()
+            pings = read_silver(spark, self.env.silver).select("truck_id", "event_ts", "latitude", "longitude")
+            inside = within_spans(pings, spans, ["truck_id"], F.col("event_ts").between(F.col("lo"), F.col("hi")))
             rebuilt = trips(legs(inside), self.gap_seconds)
             write_batch(rebuilt.select(*TRIP_SCHEMA.names), _paths(self.table)[0], batch_id)
+            touched = joined.where(F.col("written_by").isNotNull())
             write_batch(touched.select("truck_id", "trip_start", "written_by"), _paths(self.table)[1], batch_id)
-            live.unpersist()
+            joined.unpersist()
         finally:
             new.unpersist()
 
