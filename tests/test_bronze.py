@@ -89,3 +89,17 @@ def test_only_one_json_object_and_json_strings_count(spark, scratch_dir):
     run_bronze(spark, env)
     found = {int(os.path.basename(r[5])[0]): tuple("nan" if x != x else x for x in r[:4]) for r in read_bronze(spark, env).collect()}
     assert found == dict(enumerate(lines.values()))
+
+
+def test_many_small_files_make_one_batch(spark, scratch_dir):
+    env = Environment(scratch_dir)
+    table = scratch_dir + "/malformed"
+    for i in range(1001):
+        land(env, f"{i}.json", [{"truck_id": str(i)}, "no json"])
+    before = spark.conf.get("spark.sql.files.openCostInBytes")
+    run_bronze(spark, env)
+    run_landing_quarantine(spark, env, table)
+    assert spark.conf.get("spark.sql.files.openCostInBytes") == before
+    for path, rows in ((env.bronze, 2002), (table, 1001)):
+        assert [n for n in os.listdir(path) if n.startswith("batch_id=")] == ["batch_id=0"]
+        assert spark.read.parquet(path).count() == rows
