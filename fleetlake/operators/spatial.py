@@ -6,17 +6,18 @@ the stop radius apart, so each truck's pings are cut at such jumps and the cut
 segments are scanned independently.  Segments shorter than a stop are dropped,
 segments that never leave the radius of their first ping are one stop each, and
 only the rest reach Python.  Pairing puts points in a cubic grid over Earth-centred
-coordinates whose cell edge is the pairing distance, so candidate pairs come
-only from neighbouring cells and an equi-join finds them.
+coordinates, so candidate pairs come only from cells within reach and an equi-join
+finds them.
 """
 
 from __future__ import annotations
 
-import itertools
+import math
+from collections.abc import Callable
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -131,16 +132,31 @@ def dwell_stops(points: DataFrame, radius_km: float = 0.2, min_minutes: float =
     return whole.unionByName(scanned)
 
 
-def _grid(df: DataFrame, lat: str, lon: str, cell_km: float) -> DataFrame:
-    x, y, z = unit_vector_km(F.col(lat), F.col(lon))
-    return df.withColumn("_cx", F.floor(x / cell_km)).withColumn("_cy", F.floor(y / cell_km)).withColumn(
-        "_cz", F.floor(z / cell_km)
-    )
+#: Edge of a grid cell as a multiple of the pairing distance.  In larger cells fewer
+#: points lie near a border, so fewer copies are made; each then meets more candidates.
+CELL_EDGE = 4
+#: Room for rounding at the border of a cell: a millimetre.
+ROUNDING_KM = 1e-6
+
+
+def _in_grid(within_km: float, cell: Callable[[Column], Column]) -> list[Column]:
+    """What ``cell`` makes of a point's place on each axis, counted in cell edges."""
+    return [cell(axis / (CELL_EDGE * within_km)) for axis in unit_vector_km(F.col("latitude"), F.col("longitude"))]
+
 
+def _number(within_km: float, x: Column, y: Column, z: Column) -> Column:
+    """One number for the grid cell at ``x``, ``y``, ``z``."""
+    side = 2 * math.ceil(EARTH_RADIUS_KM / (CELL_EDGE * within_km)) + 5
+    return (x * side + y) * side + z
 
-# The cell itself plus one of each pair of opposite neighbours: every
-# neighbouring cell pair is then probed from exactly one side.
-HALF_NEIGHBOURHOOD = [o for o in itertools.product((-1, 0, 1), repeat=3) if o >= (0, 0, 0)]
+
+def with_near_cells(points: DataFrame, within_km: float) -> DataFrame:
+    """A copy of each point for every grid cell (``_cell``) that may hold a point ``within_km`` of it."""
+    reach = (within_km + ROUNDING_KM) / (CELL_EDGE * within_km)
+    xs, ys, zs = _in_grid(within_km, lambda at: F.sequence(F.floor(at - reach), F.floor(at + reach)))
+    copies = points.select("*", F.explode(xs).alias("_x"), ys.alias("_ys"), zs.alias("_zs"))
+    copies = copies.select("*", F.explode("_ys").alias("_y")).select("*", F.explode("_zs").alias("_z"))
+    return copies.select(*points.columns, _number(within_km, F.col("_x"), F.col("_y"), F.col("_z")).alias("_cell"))
 
 
 def near_pairs(points: DataFrame, id_col: str, within_km: float, bucket_cols: tuple[str, ...] = ()) -> DataFrame:
@@ -148,47 +164,30 @@ def near_pairs(points: DataFrame, id_col: str, within_km: float, bucket_cols: tu
     values and lie at most ``within_km`` apart (great-circle).
 
     Output: ``bucket_cols``, ``a``, ``b``, ``km`` plus each side's latitude and
-    longitude.  Points sit in a cubic grid of edge ``within_km`` over
-    Earth-centred coordinates; the chord between two points never exceeds their
-    arc, so a pair within reach lies in the same or neighbouring cells.  Each
-    point probes its own cell and 13 of its 26 neighbours (one of every opposite
-    pair), so each candidate pair is met exactly once by an equi-join.
+    longitude.  Points sit in a cubic grid over Earth-centred coordinates; the chord
+    between two points never exceeds their arc, so a pair within reach also is within
+    reach on every axis.  The point with the smaller id goes to each cell within reach
+    (3.4 of them on average), the other only to its own, so each candidate pair is met
+    exactly once by an equi-join.
     """
-    base = _grid(points.select(*bucket_cols, id_col, "latitude", "longitude"), "latitude", "longitude", within_km)
-    probe = base.select(
-        *bucket_cols,
-        F.col(id_col).alias("_p"),
-        F.col("latitude").alias("_p_lat"),
-        F.col("longitude").alias("_p_lon"),
-        F.explode(F.array(*[F.array(*[F.lit(v) for v in o]) for o in HALF_NEIGHBOURHOOD])).alias("_o"),
-        "_cx",
-        "_cy",
-        "_cz",
-    ).select(
-        *bucket_cols, "_p", "_p_lat", "_p_lon",
-        ((F.col("_o")[0] == 0) & (F.col("_o")[1] == 0) & (F.col("_o")[2] == 0)).alias("_same_cell"),
-        (F.col("_cx") + F.col("_o")[0]).alias("_cx"),
-        (F.col("_cy") + F.col("_o")[1]).alias("_cy"),
-        (F.col("_cz") + F.col("_o")[2]).alias("_cz"),
+    base = points.select(*bucket_cols, id_col, "latitude", "longitude")
+    probe = with_near_cells(base, within_km).select(
+        *bucket_cols, "_cell", F.col(id_col).alias("_p"), F.col("latitude").alias("_p_lat"), F.col("longitude").alias("_p_lon")
     )
     build = base.select(
-        *bucket_cols, F.col(id_col).alias("_q"), F.col("latitude").alias("_q_lat"),
-        F.col("longitude").alias("_q_lon"), "_cx", "_cy", "_cz",
-    )
-    keys = [*bucket_cols, "_cx", "_cy", "_cz"]
-    joined = probe.join(build, keys).filter(
-        F.when(F.col("_same_cell"), F.col("_p") < F.col("_q")).otherwise(F.col("_p") != F.col("_q"))
+        *bucket_cols, _number(within_km, *_in_grid(within_km, F.floor)).alias("_cell"),
+        F.col(id_col).alias("_q"), F.col("latitude").alias("_q_lat"), F.col("longitude").alias("_q_lon"),
     )
+    joined = probe.join(build, [*bucket_cols, "_cell"]).filter(F.col("_p") < F.col("_q"))
     km = haversine_km(F.col("_p_lat"), F.col("_p_lon"), F.col("_q_lat"), F.col("_q_lon"))
     near = joined.withColumn("km", km).filter(F.col("km") <= F.lit(within_km))
-    p_first = F.col("_p") < F.col("_q")
     return near.select(
         *bucket_cols,
-        F.when(p_first, F.col("_p")).otherwise(F.col("_q")).alias("a"),
-        F.when(p_first, F.col("_q")).otherwise(F.col("_p")).alias("b"),
+        F.col("_p").alias("a"),
+        F.col("_q").alias("b"),
         "km",
-        F.when(p_first, F.col("_p_lat")).otherwise(F.col("_q_lat")).alias("a_latitude"),
-        F.when(p_first, F.col("_p_lon")).otherwise(F.col("_q_lon")).alias("a_longitude"),
-        F.when(p_first, F.col("_q_lat")).otherwise(F.col("_p_lat")).alias("b_latitude"),
-        F.when(p_first, F.col("_q_lon")).otherwise(F.col("_p_lon")).alias("b_longitude"),
+        F.col("_p_lat").alias("a_latitude"),
+        F.col("_p_lon").alias("a_longitude"),
+        F.col("_q_lat").alias("b_latitude"),
+        F.col("_q_lon").alias("b_longitude"),
     )

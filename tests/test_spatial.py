@@ -1,7 +1,7 @@
 import numpy as np
 from pyspark.sql import functions as F
 
-from fleetlake.operators.spatial import haversine_np
+from fleetlake.operators.spatial import haversine_np, near_pairs, with_near_cells
 from fleetlake.plans import spatial
 from fleetlake.plans.common import silver
 from tests.oracle import assert_matches_sql
@@ -114,3 +114,25 @@ def test_daily_dwell_summary_adds_up(spark, sf001):
     assert got.keys() == want.keys()
     for k, (n, total, longest) in want.items():
         assert got[k][0] == n and abs(got[k][1] - total) < 1e-6 and abs(got[k][2] - longest) < 1e-6
+
+
+def test_near_pairs_cross_cells_with_few_copies(spark):
+    # Made-up points, some exactly on axes and borders of the grid, in two buckets.
+    rng = np.random.default_rng(5)
+    centres = [(0.0, 0.0), (41.3, -90.2), (-33.0, 179.999), (89.99, 10.0)]
+    rows = [
+        (i, i % 2, float(np.clip(lat + rng.normal(0, 0.01), -90, 90)) if i % 7 else lat, lon + float(rng.normal(0, 0.01)) if i % 7 else lon)
+        for i, (lat, lon) in enumerate(centres * 60)
+    ]
+    points = spark.createDataFrame(rows, "id long, bucket long, latitude double, longitude double")
+    want = {
+        (b, i, j)
+        for i, b, lat, lon in rows
+        for j, c, lat2, lon2 in rows
+        if i < j and b == c and haversine_np(lat, lon, lat2, lon2) <= 0.5
+    }
+    got = [(r.bucket, r.a, r.b) for r in near_pairs(points, "id", 0.5, ("bucket",)).collect()]
+    assert len(got) == len(set(got)) and set(got) == want
+    # Both sides of the join together: a copy for every cell in reach, and one in the own cell.
+    spread = spark.range(20_000).select((F.rand(1) * 20 + 30).alias("latitude"), (F.rand(2) * 20 - 100).alias("longitude"))
+    assert with_near_cells(spread, 0.5).count() < 4 * 20_000
