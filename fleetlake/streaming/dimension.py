@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fleetlake.operators.dimension import accepted_load_rows, apply_load, rejected_load_rows, same_attributes, upsert
+from fleetlake.operators.dimension import accepted_load_rows, apply_load, rejected_load_rows, upsert
 from fleetlake.sources import snapshots
 from fleetlake.sources.tables import ROSTER_COLUMNS, TRUCK_ATTRIBUTES, TRUCK_COLUMNS
 from fleetlake.streaming.layout import Environment
@@ -117,17 +117,28 @@ def append_history(spark: SparkSession, env: Environment, initial: DataFrame, lo
         write_batch(initial.select("truck_id", F.lit(None).cast("timestamp").alias("valid_from"), *TRUCK_ATTRIBUTES),
                     path, 0)
     todo = sorted({r[0] for r in loads.select("load_id").distinct().collect()} - recorded)
-    for load_id in todo:
-        current = read_history(spark, env).filter("is_current").alias("cur")
-        acc = accepted_load_rows(loads.filter(F.col("load_id") == F.lit(load_id))).alias("new")
-        j = acc.join(current, F.col("new.truck_id") == F.col("cur.truck_id"), "left")
-        starts = j.filter(F.col("cur.truck_id").isNull() | ~same_attributes("new", "cur", TRUCK_ATTRIBUTES))
-        write_batch(
-            starts.select(F.col("new.truck_id").alias("truck_id"), F.col("new.loaded_at").alias("valid_from"),
-                          *[F.col(f"new.{c}").alias(c) for c in TRUCK_ATTRIBUTES]),
-            path,
-            int(load_id),
-        )
+    if not todo:
+        return todo
+    started = started_versions(read_history(spark, env).filter("is_current"), loads.filter(F.col("load_id").isin(todo))).persist()
+    try:
+        for load_id in todo:
+            write_batch(started.filter(F.col("load_id") == F.lit(load_id)).drop("load_id"), path, int(load_id))
+    finally:
+        started.unpersist()
     return todo
 
 
+def started_versions(current: DataFrame, loads: DataFrame) -> DataFrame:
+    """The versions that ``loads`` start one after the other, with their ``load_id``.
+
+    Each truck's accepted rows are compared with the one before, the first with its
+    ``current`` version.  One window does that for all loads, so the number of loads
+    adds no joins; it holds a truck's rows, one per load at most.
+    """
+    attributes = F.struct(*TRUCK_ATTRIBUTES).alias("attributes")
+    held = current.select(F.lit(None).cast("long").alias("load_id"), "truck_id", "valid_from", attributes)
+    sent = accepted_load_rows(loads).select(F.col("load_id").cast("long"), "truck_id", F.col("loaded_at").alias("valid_from"), attributes)
+    before = F.lag("attributes").over(Window.partitionBy("truck_id").orderBy(F.col("load_id").asc_nulls_first()))
+    both = held.unionByName(sent).withColumn("before", before)
+    starts = both.filter(F.col("load_id").isNotNull() & ~F.col("attributes").eqNullSafe(F.col("before")))
+    return starts.select("load_id", "truck_id", "valid_from", "attributes.*")
