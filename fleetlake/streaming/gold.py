@@ -129,7 +129,7 @@ class GoldBatchWriter:
             # Merge against Gold as it stood before this batch, so a replay after a
             # crash recomputes the same changes instead of finding them applied.
             gold = read_gold(spark, self.env, before_batch=batch_id).persist()
-            latest = latest_per_key(batch.select("truck_id", "latitude", "longitude", "event_ts"), ["truck_id"], "event_ts")
+            latest = latest_per_key(batch.select("truck_id", "latitude", "longitude", "event_ts"), ["truck_id"], "event_ts").persist()
             source = enrich(latest, self.dimension, "truck_id", TRUCK_ATTRIBUTES).withColumn(
                 POSITION_UPDATED_AT.name, F.lit(stamp).cast("timestamp")
             ).select(*gold.columns)
@@ -146,6 +146,7 @@ class GoldBatchWriter:
                     snapshots.write_new_version(merged.drop("_from_source"), self.env.gold, batch_id)
             finally:
                 merged.unpersist()
+                latest.unpersist()
                 gold.unpersist()
             if self.on_written is not None:
                 self.on_written(batch_id)
