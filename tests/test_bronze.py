@@ -6,6 +6,7 @@ import time
 
 import pytest
 
+from fleetlake.streaming import bronze
 from fleetlake.streaming.bronze import read_bronze, run_bronze, run_landing_quarantine
 from fleetlake.streaming.layout import Environment
 
@@ -103,3 +104,29 @@ def test_many_small_files_make_one_batch(spark, scratch_dir):
     for path, rows in ((env.bronze, 2002), (table, 1001)):
         assert [n for n in os.listdir(path) if n.startswith("batch_id=")] == ["batch_id=0"]
         assert spark.read.parquet(path).count() == rows
+
+
+@pytest.mark.parametrize("whole_file_bytes", [1 << 20, 100])
+def test_small_and_large_files_give_the_same_lines(spark, scratch_dir, monkeypatch, whole_file_bytes):
+    monkeypatch.setattr(bronze, "WHOLE_FILE_BYTES", whole_file_bytes)
+    env = Environment(scratch_dir)
+    pings = [f'{{"truck_id": "T{i}", "latitude": {i}}}' for i in range(20)]
+    land(env, "one.json", pings[:1])
+    # Names and line ends made up for the test.
+    land(env, "a b%20[1]+é.json", ["\ufeff" + "\r\n".join(pings[1:10]) + "\r" + "\n\n".join(pings[10:])])
+    run_bronze(spark, env)
+    rows = read_bronze(spark, env).collect()
+    assert sorted((r.truck_id, r.latitude) for r in rows) == sorted((f"T{i}", float(i)) for i in range(20))
+    assert len({r.source_file for r in rows}) == 2
+    run_bronze(spark, env)
+    assert read_bronze(spark, env).count() == 20
+
+
+def test_bytes_that_are_no_text_stop_no_batch(spark, scratch_dir):
+    env = Environment(scratch_dir)
+    land(env, "a.json", ['{"truck_id": "A"}'])
+    # A broken line made up for the test.
+    with open(os.path.join(env.landing, "b.json"), "wb") as file:
+        file.write(b'{"truck_id": "B\xff"}\n{"truck_id": "C"}\n')
+    run_bronze(spark, env)
+    assert sorted(r.truck_id for r in read_bronze(spark, env).collect()) == ["A", "B\ufffd", "C"]
