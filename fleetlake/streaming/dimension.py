@@ -18,7 +18,7 @@ from fleetlake.operators.dimension import accepted_load_rows, apply_load, reject
 from fleetlake.sources import snapshots
 from fleetlake.sources.tables import ROSTER_COLUMNS, TRUCK_ATTRIBUTES, TRUCK_COLUMNS
 from fleetlake.streaming.layout import Environment
-from fleetlake.streaming.tables import committed_attempts, exists, read_batches, schema_of, write_batch
+from fleetlake.streaming.tables import committed_attempts, exists, one_row, read_batches, schema_of, write_batch
 
 APPLIED = "_applied_loads"
 REJECTS_SCHEMA = schema_of(
@@ -66,7 +66,7 @@ def apply_roster_loads(spark: SparkSession, env: Environment, loads: DataFrame)
         load = loads.filter(F.col("load_id") == F.lit(load_id))
         write_batch(rejected_load_rows(load.select(*ROSTER_COLUMNS)), env.dimension_rejects, load_id)
         snapshots.write_new_version(apply_load(read_dimension(spark, env), load), env.dimension)
-        spark.createDataFrame([(load_id,)], "load_id long").write.mode("append").parquet(
+        one_row(spark, (load_id,), schema_of("load_id long")).write.mode("append").parquet(
             f"{env.dimension_rejects}/{APPLIED}"
         )
     return todo

@@ -23,7 +23,7 @@ from fleetlake.sources import snapshots
 from fleetlake.sources.tables import TRUCK_ATTRIBUTES
 from fleetlake.streaming.layout import Environment
 from fleetlake.streaming.silver import SILVER_ROWS
-from fleetlake.streaming.tables import numbered_on, stream_table, write_batch
+from fleetlake.streaming.tables import numbered_on, one_row, run_stream, schema_of, stream_table, write_batch
 
 GOLD_BASE_SCHEMA = T.StructType(
     [
@@ -123,7 +123,8 @@ class GoldBatchWriter:
         spark = batch.sparkSession
         batch.persist()
         try:
-            if batch.isEmpty():
+            silver_rows = batch.count()
+            if not silver_rows:
                 return
             stamp = self.clock()
             # Merge against Gold as it stood before this batch, so a replay after a
@@ -138,9 +139,7 @@ class GoldBatchWriter:
                 changed = merged.filter(F.col("_from_source") == 1).count()
                 feed = changes_since(gold, batch)
                 write_batch(feed, self.env.gold_changes, batch_id)
-                counts = spark.createDataFrame(
-                    [(batch_id, batch.count(), latest.count(), changed)], GOLD_COUNTS
-                )
+                counts = one_row(spark, (batch_id, silver_rows, latest.count(), changed), schema_of(GOLD_COUNTS))
                 write_batch(counts, self.env.gold_batches, batch_id)
                 if changed:
                     snapshots.write_new_version(merged.drop("_from_source"), self.env.gold, batch_id)
@@ -171,13 +170,7 @@ def run_gold(spark: SparkSession, env: Environment, dimension: DataFrame | Calla
     try:
         stream = stream_table(spark, env, "silver_pings", silver_path or env.silver, SILVER_ROWS)
         write = numbered_on(spark, env.checkpoint("gold"), env.gold_changes, GoldBatchWriter(env, dim, clock, on_written))
-        q = (
-            stream.writeStream.foreachBatch(write)
-            .option("checkpointLocation", env.checkpoint("gold"))
-            .trigger(availableNow=True)
-            .start()
-        )
-        q.awaitTermination()
+        run_stream(spark, stream.writeStream.foreachBatch(write).option("checkpointLocation", env.checkpoint("gold")))
     finally:
         dim.unpersist()
 

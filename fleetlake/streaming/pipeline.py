@@ -15,7 +15,7 @@ from fleetlake.streaming.dimension import read_dimension
 from fleetlake.streaming.gold import GOLD_COUNTS, run_gold
 from fleetlake.streaming.layout import Environment
 from fleetlake.streaming.silver import SILVER_COUNTS, run_silver
-from fleetlake.streaming.tables import BATCH, exists, last_batch, read_batches, schema_of
+from fleetlake.streaming.tables import BATCH, exists, last_batch, one_row, read_batches, schema_of
 
 SUCCEEDED, FAILED, SKIPPED = "succeeded", "failed", "skipped"
 RUN_LOG = schema_of(
@@ -93,5 +93,5 @@ def run_pipeline(spark: SparkSession, env: Environment, dimension: Callable[[],
         else:
             outcome[stage] = SKIPPED
         row = (run, stage, outcome[stage], *rows, started, ended, last, error)
-        spark.createDataFrame([row], RUN_LOG).coalesce(1).write.mode("append").parquet(env.run_log)
+        one_row(spark, row, RUN_LOG).write.mode("append").parquet(env.run_log)
     return outcome

@@ -27,7 +27,7 @@ from fleetlake.operators.merge import new_rows
 from fleetlake.operators.refine import PING_KEY, SILVER_COLUMNS, first_arrival, refine, with_reject_reason
 from fleetlake.streaming.bronze import BRONZE_COLUMNS, BRONZE_SCHEMA
 from fleetlake.streaming.layout import Environment
-from fleetlake.streaming.tables import last_batch, numbered_on, read_batches, rename, stream_table, write_batch
+from fleetlake.streaming.tables import last_batch, numbered_on, one_row, read_batches, rename, run_stream, schema_of, stream_table, write_batch
 
 PARTITION = "event_date"
 INSERTED_BY = "inserted_by_batch"
@@ -100,9 +100,8 @@ class SilverBatchWriter:
                     F.count(F.lit(1)).alias("raw_rows"),
                     F.count(F.when(F.col("reason").isNull(), 1)).alias("valid_rows"),
                 ).first()
-                counts = spark.createDataFrame(
-                    [(batch_id, totals.raw_rows, totals.valid_rows, deduped_rows, inserted)],
-                    SILVER_COUNTS,
+                counts = one_row(
+                    spark, (batch_id, totals.raw_rows, totals.valid_rows, deduped_rows, inserted), schema_of(SILVER_COUNTS)
                 )
                 write_batch(counts, self.env.silver_batches, batch_id)
             finally:
@@ -150,13 +149,7 @@ def run_silver(spark: SparkSession, env: Environment, bronze_path: str | None =
     stream = stream_table(spark, env, "bronze_pings", bronze_path or env.bronze, BRONZE_SCHEMA, max_files_per_trigger)
     stream = stream.select(*BRONZE_COLUMNS)
     write = numbered_on(spark, env.checkpoint("silver"), env.quarantine, SilverBatchWriter(env, on_written))
-    q = (
-        stream.writeStream.foreachBatch(write)
-        .option("checkpointLocation", env.checkpoint("silver"))
-        .trigger(availableNow=True)
-        .start()
-    )
-    q.awaitTermination()
+    run_stream(spark, stream.writeStream.foreachBatch(write).option("checkpointLocation", env.checkpoint("silver")))
 
 
 def rebuild_silver(spark: SparkSession, env: Environment) -> None:

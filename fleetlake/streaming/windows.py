@@ -24,7 +24,7 @@ from fleetlake.operators.refine import valid_pings
 from fleetlake.streaming.bronze import BRONZE_COLUMNS, BRONZE_SCHEMA
 from fleetlake.streaming.layout import Environment
 from fleetlake.streaming.silver import SILVER_SCHEMA
-from fleetlake.streaming.tables import latest_rows, numbered_on, read_batches, write_batch
+from fleetlake.streaming.tables import latest_rows, numbered_on, read_batches, run_stream, write_batch
 
 WINDOW = "10 minutes"
 COUNT_SCHEMA = T.StructType(
@@ -86,14 +86,7 @@ def run_watermarked_counts(spark: SparkSession, env: Environment, table: str, la
 def _run(spark: SparkSession, stream: DataFrame, checkpoint: str, table: str) -> None:
     """Append what the stream gives since its last run, a folder for each batch."""
     write = numbered_on(spark, checkpoint, table, lambda df, batch_id: write_batch(df, table, batch_id))
-    (
-        stream.writeStream.outputMode("append")
-        .foreachBatch(write)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-        .awaitTermination()
-    )
+    run_stream(spark, stream.writeStream.outputMode("append").foreachBatch(write).option("checkpointLocation", checkpoint))
 
 
 def read_watermarked_counts(spark: SparkSession, table: str) -> DataFrame:
