@@ -55,10 +55,7 @@ WITH RECURSIVE steps AS (
     WHERE s.open AND (p.word IS NULL OR s.pos <> p.place + 1)
   )
 )
-SELECT word, string_agg(token, ',' ORDER BY pos) AS ids, string_agg(v.hex, '' ORDER BY pos) AS bytes
-FROM steps JOIN vocabulary v USING (token)
-WHERE NOT open
-GROUP BY word
+SELECT word, token FROM steps WHERE NOT open ORDER BY word, pos
 """
 
 
@@ -87,11 +84,14 @@ class ByteBpe:
         columns = dict(zip(("token", "after", "merged"), (pa.array(c, pa.int32()) for c in zip(*merges))))
         self.db.register("given_merges", pa.table(columns))
         self.db.execute("CREATE TABLE merges AS FROM given_merges")
-        words = pa.table({"token": pa.array(ranks.values(), pa.int32()), "hex": [t.hex() for t in ranks]})
-        self.db.register("given_words", words)
-        self.db.execute("CREATE TABLE vocabulary AS FROM given_words")
+        # What each token stands for and its id as text, by id.
+        tokens = {r: t for t, r in ranks.items()}
+        self.token_bytes = pa.array([tokens.get(i) for i in range(max(tokens) + 1)], pa.binary())
+        self.token_ids = pa.array(map(str, range(len(self.token_bytes))), pa.string())
         self.words: dict[str, Encoded] = {}
-        self.chunks: dict[str, Encoded] = {}
+        self.chunk_ids: dict[str, str] = {}
+        self.chunk_bytes: dict[str, bytes] = {}
+        self.repeated: set[str] = set()
 
     def merge(self, words: list[str]) -> None:
         """Encodes and decodes new words."""
@@ -108,8 +108,12 @@ class ByteBpe:
             "after": after,
         }
         self.db.register("symbols", pa.table(symbols))
-        for i, found, decoded in self.db.execute(MERGE_WORDS).fetchall():
-            self.words[words[i]] = Encoded(found, bytes.fromhex(decoded))
+        merged = self.db.execute(MERGE_WORDS).fetchnumpy()
+        tokens = pa.array(merged["token"], pa.int32())
+        starts = pa.array(np.searchsorted(merged["word"], np.arange(len(raw) + 1)), pa.int32())
+        ids = pc.binary_join(pa.ListArray.from_arrays(starts, self.token_ids.take(tokens)), ",")
+        decoded = pc.binary_join(pa.ListArray.from_arrays(starts, self.token_bytes.take(tokens)), b"")
+        self.words.update(zip(words, map(Encoded, ids.to_pylist(), decoded.to_pylist())))
 
     def merge_long(self, word: str) -> Encoded:
         """The same for one very long word, whose rounds would each copy all of it."""
@@ -137,33 +141,48 @@ class ByteBpe:
         pieces = [raw[a : ends[a]] for a in range(len(raw)) if alive[a]]
         return Encoded(",".join(str(ranks[p]) for p in pieces), b"".join(pieces))
 
+    def forget(self) -> None:
+        """Makes room for new words.  Those met in several blocks stay, unless they alone take half of it."""
+        kept = self.repeated if len(self.repeated) <= REMEMBERED // 2 else set()
+        self.words = {w: self.words[w] for c in kept if (w := " " + c) in self.words}
+        self.chunk_ids = {c: self.chunk_ids[c] for c in kept}
+        self.chunk_bytes = {c: self.chunk_bytes[c] for c in kept}
+        self.repeated = set()
+
     def encode(self, texts: list[str]) -> Iterator[Encoded]:
         """The texts in order; words not seen before are merged together first."""
-        if len(self.words) > REMEMBERED or len(self.chunks) > REMEMBERED:
-            self.words, self.chunks = {}, {}
+        if len(self.words) > REMEMBERED or len(self.chunk_ids) > REMEMBERED:
+            self.forget()
         # The first chunk of a text has no space before it; the others get theirs back.
         cut = [CUT.split(t) if CUT_NEEDED.search(t) else t.split(" ") for t in texts]
-        known = self.chunks
-        new = set().union(*[chunks[1:] for chunks in cut]).difference(known)
-        split = {c: SPLIT.findall(" " + c) for c in new}
-        heads = [SPLIT.findall(chunks[0]) for chunks in cut]
-        words = {w for part in (split.values(), heads) for found in part for w in found if w not in self.words}
+        heads = [SPLIT.findall(chunks.pop(0)) for chunks in cut]
+        found = set().union(*cut)
+        new = found.difference(self.chunk_ids)
+        self.repeated |= found - new
+        # Plain letters after a space are one word.
+        split = {c: [" " + c] if c.isascii() and c.isalpha() else SPLIT.findall(" " + c) for c in new}
+        words = {w for part in (split.values(), heads) for listed in part for w in listed if w not in self.words}
         for w in [w for w in words if len(w) > LONGEST]:
             words.remove(w)
             self.words[w] = self.merge_long(w)
         fresh = list(words)
         for i in range(0, len(fresh), BATCH):
             self.merge(fresh[i : i + BATCH])
-        for c, found in split.items():
-            known[c] = self.joined([self.words[w] for w in found])
+        for c, listed in split.items():
+            self.chunk_ids[c], self.chunk_bytes[c] = self.joined(listed)
         for head, chunks in zip(heads, cut):
-            yield self.joined([self.words[w] for w in head] + [known[c] for c in chunks[1:]])
-
-    @staticmethod
-    def joined(parts: list[Encoded]) -> Encoded:
-        if len(parts) == 1:
-            return parts[0]
-        return Encoded(",".join([p[0] for p in parts]), b"".join([p[1] for p in parts]))
+            ids, decoded = self.joined(head)
+            yield Encoded(
+                ",".join([*([ids] if head else []), *map(self.chunk_ids.__getitem__, chunks)]),
+                b"".join([decoded, *map(self.chunk_bytes.__getitem__, chunks)]),
+            )
+
+    def joined(self, words: list[str]) -> Encoded:
+        """Words next to each other."""
+        if len(words) == 1:
+            return self.words[words[0]]
+        parts = [self.words[w] for w in words]
+        return Encoded(",".join([p.ids for p in parts]), b"".join([p.decoded for p in parts]))
 
 
 @lru_cache(maxsize=2)

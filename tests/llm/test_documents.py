@@ -183,6 +183,19 @@ def test_byte_bpe_equals_the_tokenizer(docs):
     assert sorted((r["n_tokens"], bytes(r["decoded"])) for r in byte_bpe.encode_bytes(docs, path).collect()) == expected
 
 
+def test_byte_bpe_merges_common_words_once(monkeypatch):
+    """Words met in several blocks are still known after room was made for others."""
+    monkeypatch.setattr(byte_bpe, "REMEMBERED", 40)
+    bpe = byte_bpe.ByteBpe(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
+    merged = []
+    merge = bpe.merge
+    monkeypatch.setattr(bpe, "merge", lambda words: (merged.extend(words), merge(words)))
+    for block in range(12):
+        text = "a " + " ".join(WORDS[:8] + [f"rare{chr(97 + block)}{chr(97 + i)}" for i in range(10)])
+        assert [found.decoded for found in bpe.encode([text])] == [text.encode()]
+    assert merged.count(" " + WORDS[1]) == 1 and len(bpe.words) <= 60
+
+
 @pytest.mark.parametrize("crowd", [1, 20_000])
 def test_repeats_removed_exactly(spark, docs, crowd):
     common = prose(7, 60)
