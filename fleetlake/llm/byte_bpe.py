@@ -66,6 +66,17 @@ class Encoded(NamedTuple):
     decoded: bytes
 
 
+def chunks_of(texts: pa.Array) -> pa.ListArray:
+    """Each text cut at the spaces that start a word; those spaces are left out."""
+    cut = pc.split_pattern(texts, " ")
+    odd = {i: CUT.split(t) for i, t in enumerate(texts.to_pylist()) if CUT_NEEDED.search(t)}
+    if odd:
+        place = np.arange(len(texts))
+        place[list(odd)] = len(texts) + np.arange(len(odd))
+        cut = pa.concat_arrays([cut, pa.array(odd.values(), cut.type)]).take(pa.array(place))
+    return cut
+
+
 class ByteBpe:
     """The ranks of one ``.tiktoken`` file in a DuckDB database in this process's memory."""
 
@@ -150,13 +161,22 @@ class ByteBpe:
         self.repeated = set()
 
     def encode(self, texts: list[str]) -> Iterator[Encoded]:
-        """The texts in order; words not seen before are merged together first."""
+        """The texts in order."""
+        return map(Encoded, *(column.to_pylist() for column in self.encode_column(pa.array(texts, pa.string()))))
+
+    def encode_column(self, texts: pa.Array) -> tuple[pa.Array, pa.Array]:
+        """Ids and decoded bytes of each text; words not seen before are merged together first."""
         if len(self.words) > REMEMBERED or len(self.chunk_ids) > REMEMBERED:
             self.forget()
+        cut = chunks_of(texts)
+        starts = cut.offsets.to_numpy()
+        coded = cut.values.dictionary_encode()
+        chunks, which = coded.dictionary.to_pylist(), coded.indices.to_numpy().copy()
         # The first chunk of a text has no space before it; the others get theirs back.
-        cut = [CUT.split(t) if CUT_NEEDED.search(t) else t.split(" ") for t in texts]
-        heads = [SPLIT.findall(chunks.pop(0)) for chunks in cut]
-        found = set().union(*cut)
+        heads = [SPLIT.findall(chunks[i]) for i in which[starts[:-1]].tolist()]
+        which[starts[:-1]] = len(chunks) + np.arange(len(heads))
+        inner = np.bincount(which, minlength=len(chunks))[: len(chunks)] > 0
+        found = {c for c, used in zip(chunks, inner.tolist()) if used}
         new = found.difference(self.chunk_ids)
         self.repeated |= found - new
         # Plain letters after a space are one word.
@@ -170,12 +190,18 @@ class ByteBpe:
             self.merge(fresh[i : i + BATCH])
         for c, listed in split.items():
             self.chunk_ids[c], self.chunk_bytes[c] = self.joined(listed)
-        for head, chunks in zip(heads, cut):
-            ids, decoded = self.joined(head)
-            yield Encoded(
-                ",".join([*([ids] if head else []), *map(self.chunk_ids.__getitem__, chunks)]),
-                b"".join([decoded, *map(self.chunk_bytes.__getitem__, chunks)]),
-            )
+        first = [self.joined(listed) for listed in heads]
+        # A text that starts with a space has an empty first chunk, which gets no comma.
+        there = np.ones(len(which), dtype=bool)
+        there[starts[:-1]] = [bool(listed) for listed in heads]
+        ends = pa.array(np.append(0, np.cumsum(there))[starts], pa.int32())
+        place = pa.array(which[there])
+        ids = pa.array([*map(self.chunk_ids.get, chunks), *(h.ids for h in first)], pa.string())
+        decoded = pa.array([*map(self.chunk_bytes.get, chunks), *(h.decoded for h in first)], pa.binary())
+        return (
+            pc.binary_join(pa.ListArray.from_arrays(ends, ids.take(place)), ","),
+            pc.binary_join(pa.ListArray.from_arrays(ends, decoded.take(place)), b""),
+        )
 
     def joined(self, words: list[str]) -> Encoded:
         """Words next to each other."""
@@ -214,8 +240,7 @@ def encode_bytes(
                 base = sizes[start - 1] if start else 0
                 end = max(start + 1, int(np.searchsorted(sizes, base + block_chars, side="right")))
                 part = batch.slice(start, end - start)
-                found = list(bpe.encode([t.as_py() or "" for t in part.column("text")]))
-                columns = [pa.array(c, k) for c, k in zip(zip(*found), (pa.string(), pa.binary()))]
+                columns = bpe.encode_column(pc.fill_null(part.column("text"), ""))
                 yield pa.RecordBatch.from_arrays([part.column("id"), *columns], ["id", "ids", "decoded"])
                 start = end
 
